@@ -40,7 +40,8 @@ class Chain:
     """Stages of the analysis for the tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, block_rows: int | None = None,
-                 bills: DataFrame | None = None, debts_raw: DataFrame | None = None):
+                 bills: DataFrame | None = None, debts_raw: DataFrame | None = None,
+                 id_offset: int = 0):
         apply_recommended_conf(spark)
         checkpoint_dir(spark)
         self.spark = spark
@@ -48,6 +49,11 @@ class Chain:
         self._block_rows = block_rows
         self._bills = bills
         self._debts_raw = debts_raw
+        self._id_offset = id_offset
+
+    def use(self, stage: str, df: DataFrame) -> None:
+        """Take a stage from elsewhere (for example, read back from storage)."""
+        self.__dict__[stage] = df
 
     # ------------------------------------------------------------ inputs
     @cached_property
@@ -67,7 +73,7 @@ class Chain:
     # ------------------------------------------------------------ preparation
     @cached_property
     def payments(self) -> DataFrame:
-        return prepare_payments(self.raw_payments)
+        return prepare_payments(self.raw_payments, self._id_offset)
 
     @cached_property
     def debts(self) -> DataFrame:

@@ -297,3 +297,19 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
             F.col("__v").alias("best_value"), F.col("__t").alias("best_threshold"))
         state = (state.where(F.col("done")).unionByName(advanced).checkpoint(eager=True))
     return state.select(*GROUP, "best_value", "best_threshold")
+
+
+def metrics_at(scored: DataFrame, thresholds: DataFrame, rates: DataFrame) -> DataFrame:
+    """Confusion matrix and metrics of each group at its own threshold.
+
+    ``thresholds``: one row per (src, predictor, label) with ``threshold``;
+    groups without scores get zero counts.
+    """
+    t = broadcast_if_small(thresholds.select(*GROUP, "threshold"), SIDE_ROWS)
+    pos = F.col("score") > F.col("threshold")
+    counts = scored.join(t, GROUP).groupBy(*GROUP).agg(
+        count_if(pos & F.col("y")).alias("tp"), count_if(~pos & F.col("y")).alias("fn"),
+        count_if(pos & ~F.col("y")).alias("fp"), count_if(~pos & ~F.col("y")).alias("tn"))
+    full = thresholds.select(*GROUP, "threshold").join(counts, GROUP, "left") \
+                     .fillna(0, ["tp", "fn", "fp", "tn"])
+    return with_metrics(full, rates)

@@ -23,10 +23,13 @@ PREPARED_DEBT_COLUMNS = ["debt_id", "liability_owner", "legal_entity_id", "info_
                          "credit_status", "valid_from", "valid_to"]
 
 
-def assign_payment_ids(raw: DataFrame) -> DataFrame:
-    """Number bills 1..N by source, payer, due date, then all other raw columns
-    (ascending, nulls last). Identical rows take consecutive ids."""
-    return with_dense_ids(raw, PAYMENT_ORDER, "pd_id")
+def assign_payment_ids(raw: DataFrame, offset: int = 0) -> DataFrame:
+    """Number bills offset+1..offset+N by source, payer, due date, then all
+    other raw columns (ascending, nulls last). Identical rows take consecutive
+    ids. ``offset`` lets one source be numbered exactly as in the full table:
+    it is the number of bills of all lower source ids."""
+    numbered = with_dense_ids(raw, PAYMENT_ORDER, "pd_id")
+    return numbered.withColumn("pd_id", F.col("pd_id") + F.lit(offset)) if offset else numbered
 
 
 def assign_debt_ids(raw: DataFrame) -> DataFrame:
@@ -46,9 +49,9 @@ def clean_amounts(df: DataFrame, out_col: str = "invoiced_amount") -> DataFrame:
     return df.withColumn(out_col, clean_amount("invoiced_amount"))
 
 
-def prepare_payments(raw: DataFrame) -> DataFrame:
+def prepare_payments(raw: DataFrame, id_offset: int = 0) -> DataFrame:
     """Numbered bills with age, outlier flag and cleaned amount; no birth date."""
-    return (assign_payment_ids(raw)
+    return (assign_payment_ids(raw, id_offset)
             .transform(add_age)
             .transform(flag_outliers)
             .transform(clean_amounts)
