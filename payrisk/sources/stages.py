@@ -72,8 +72,11 @@ def scan_sources(spark: SparkSession, path: str, sources: list[int] | None = Non
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV export (one folder of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a headed CSV export (one folder of part files); text keeps its
+    leading and trailing blanks."""
+    (df.write.mode("overwrite").option("header", True)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
