@@ -165,7 +165,7 @@ def _bucket(score: Column, lo: Column, hi: Column, steps: int, mode: str) -> Col
 
 
 def confusion_sweep(scored: DataFrame, bounds: DataFrame, steps: int = 100,
-                    mode: str = "ratio") -> DataFrame:
+                    mode: str = "ratio", measured: bool = False) -> DataFrame:
     """Confusion counts at every grid step of every group.
 
     ``scored``: (src, predictor, label, score, y). ``bounds``: one row per
@@ -173,7 +173,8 @@ def confusion_sweep(scored: DataFrame, bounds: DataFrame, steps: int = 100,
     with zero counts when it has no scores.
     Returns group, step, threshold, tp, fn, fp, tn.
     """
-    b = broadcast_if_small(bounds.select(*GROUP, "lo", "hi"), SIDE_ROWS)
+    # ``measured``: the caller has already counted the bounds table.
+    b = bounds if measured else broadcast_if_small(bounds.select(*GROUP, "lo", "hi"), SIDE_ROWS)
     bucketed = scored.join(b, GROUP).withColumn(
         "__b", _bucket(F.col("score"), F.col("lo"), F.col("hi"), steps, mode))
     counts = bucketed.groupBy(*GROUP, "__b").agg(count_if(F.col("y")).alias("__pos"),
@@ -278,11 +279,12 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
              .withColumn("best_threshold", F.lit(None).cast("double"))
              .checkpoint(eager=True))
     for _ in range(max_rounds):
-        active = state.where(~F.col("done"))
-        if active.isEmpty():
+        active = state.where(~F.col("done")).select(*GROUP, "lo", "hi")
+        groups = active.count()
+        if groups == 0:
             break
-        swept = with_metrics(confusion_sweep(scored, active.select(*GROUP, "lo", "hi"), steps,
-                                             "step"), rates)
+        side = F.broadcast(active) if groups <= SIDE_ROWS else active
+        swept = with_metrics(confusion_sweep(scored, side, steps, "step", measured=True), rates)
         order = Window.partitionBy(*GROUP).orderBy(F.col(metric).desc_nulls_last(), "step")
         best = (swept.withColumn("__r", F.row_number().over(order)).where(F.col("__r") == 1)
                 .select(*GROUP, "lo", "hi", F.col(metric).alias("__v"),

@@ -107,10 +107,14 @@ def assign_story_ids(marked: DataFrame) -> DataFrame:
         F.col("divider_days").alias("dd")))
     down = Window.partitionBy(BLK).orderBy(F.col("pd_id").desc()) \
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("__local", F.last(marker, ignorenulls=True).over(down))
+    # The in-block passes run once: the checkpoint keeps the block partitioning,
+    # so the per-block side tables and the joins on the block reuse it.
+    local = marked.withColumn("__marker", marker) \
+                  .withColumn("__local", F.last("__marker", ignorenulls=True).over(down)) \
+                  .checkpoint(eager=True)
     # One row per block: its first divider. Rows after a block's last divider
     # belong to the first divider of the nearest later block.
-    heads = marked.groupBy(BLK).agg(F.min(marker).alias("__head"))
+    heads = local.groupBy(BLK).agg(F.min("__marker").alias("__head"))
     later = Window.orderBy(F.col(BLK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = heads.select(BLK, F.last("__head", ignorenulls=True).over(later).alias("__carry"))
     story = F.coalesce(F.col("__local"), F.col("__carry"))
@@ -119,7 +123,7 @@ def assign_story_ids(marked: DataFrame) -> DataFrame:
                  .withColumn("story_id", F.col("__story.sid"))
                  .withColumn("dividing_credit_status", F.col("__story.st"))
                  .withColumn("dividing_days_to_debt", F.col("__story.dd"))
-                 .drop("__local", "__carry", "__story"))
+                 .drop("__marker", "__local", "__carry", "__story"))
 
 
 def add_story_timeline(storied: DataFrame) -> DataFrame:
