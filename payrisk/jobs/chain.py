@@ -8,9 +8,9 @@
                                            eligible scores --> curves, searches, report
 
 Each stage is computed at most once per ``Chain``. Stages that later steps read
-several times are cut from their lineage with a reliable checkpoint in the
-session's ``spark.checkpoint.dir``, so a lost executor recomputes from the
-checkpoint rather than from the raw files.
+several times are cut from their lineage by writing them as Parquet into the
+session's ``spark.checkpoint.dir``, so a lost executor re-reads those files
+rather than recomputing from the raw files.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from payrisk.operators.features import add_scaled_values, scaling_params, story_
 from payrisk.operators.prepare import (PREPARED_PAYMENT_COLUMNS, drop_outliers, prepare_debts,
                                        prepare_payments)
 from payrisk.operators.stories import build_grouped, default_block_rows
+from payrisk.plans.materialize import materialize
 from payrisk.schemas import DAYS_TO_DEBT, ENT, SRC
 from payrisk.session import apply_recommended_conf, checkpoint_dir
 from payrisk.sources.tables import read_bill_payments, read_debt_records, read_source_codenames
@@ -81,8 +82,8 @@ class Chain:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return enrich_payments(self.payments, self.debts).select(ENRICHED_COLUMNS) \
-            .checkpoint(eager=True)
+        return materialize(enrich_payments(self.payments, self.debts).select(ENRICHED_COLUMNS),
+                           "enriched")
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -98,7 +99,7 @@ class Chain:
     @cached_property
     def grouped_full(self) -> DataFrame:
         """Usable bills with divider marks, story and timeline (checkpointed)."""
-        return build_grouped(self.usable, self.block_rows).drop("__blk").checkpoint(eager=True)
+        return materialize(build_grouped(self.usable, self.block_rows).drop("__blk"), "grouped")
 
     @cached_property
     def grouped(self) -> DataFrame:
@@ -114,12 +115,12 @@ class Chain:
 
     @cached_property
     def stories(self) -> DataFrame:
-        return story_table(self.scaled).checkpoint(eager=True)
+        return materialize(story_table(self.scaled), "stories")
 
     # ------------------------------------------------------------ evaluation
     @cached_property
     def eligible(self) -> DataFrame:
-        return ev.eligible_scores(self.stories).checkpoint(eager=True)
+        return materialize(ev.eligible_scores(self.stories), "eligible")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -131,7 +132,7 @@ class Chain:
 
     @cached_property
     def predictor_stats(self) -> DataFrame:
-        return ev.predictor_stats(self.eligible).checkpoint(eager=True)
+        return materialize(ev.predictor_stats(self.eligible), "predictor-stats")
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -139,7 +140,7 @@ class Chain:
 
     @cached_property
     def roc_swept(self) -> DataFrame:
-        return ev.confusion_sweep(self.scored, self.bounds).checkpoint(eager=True)
+        return materialize(ev.confusion_sweep(self.scored, self.bounds), "roc-sweep")
 
     @cached_property
     def roc_auc(self) -> DataFrame:

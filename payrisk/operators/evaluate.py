@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import count_if, safe_div
 from payrisk.plans.broadcast import broadcast_if_small
+from payrisk.plans.materialize import materialize
 from payrisk.plans.quantiles import grouped_quantiles_exact
 from payrisk.schemas import (ENT, LABELS, MIN_PAYMENTS_OTHER, MIN_PAYMENTS_SLOPE, PREDICTORS,
                              SLOPE_PREDICTORS, SRC)
@@ -276,8 +277,8 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
     state = (bounds.select(*GROUP, "lo", "hi")
              .withColumn("done", F.lit(False))
              .withColumn("best_value", F.lit(None).cast("double"))
-             .withColumn("best_threshold", F.lit(None).cast("double"))
-             .checkpoint(eager=True))
+             .withColumn("best_threshold", F.lit(None).cast("double")))
+    state = materialize(state, "search")
     for _ in range(max_rounds):
         active = state.where(~F.col("done")).select(*GROUP, "lo", "hi")
         groups = active.count()
@@ -297,7 +298,7 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
             F.when(finished, F.col("hi")).otherwise(F.col("__t") + step_size).alias("hi"),
             finished.alias("done"),
             F.col("__v").alias("best_value"), F.col("__t").alias("best_threshold"))
-        state = (state.where(F.col("done")).unionByName(advanced).checkpoint(eager=True))
+        state = materialize(state.where(F.col("done")).unionByName(advanced), "search")
     return state.select(*GROUP, "best_value", "best_threshold")
 
 

@@ -4,9 +4,9 @@
 and ``monotonically_increasing_id`` leaves gaps. Instead the rows are range
 partitioned on the full sort key (sampling balances the ranges, so a hot key
 prefix is split across many tasks), sorted within each range, and tagged with
-their range and position. A reliable checkpoint pins that assignment; each
-range's count then gives an offset, and the offsets table (one row per range,
-a bound we choose) is broadcast back.
+their range and position. A table written to the checkpoint folder pins that
+assignment; each range's count then gives an offset, and the offsets table
+(one row per range, a bound we choose) is broadcast back.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.plans.materialize import materialize
 from payrisk.session import checkpoint_dir, shuffle_partitions
 
 _PART = "__range_part"
@@ -29,18 +30,17 @@ def with_dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str,
     """Add ``id_col`` = 1-based position of each row in ``order_cols`` order.
 
     Ascending, nulls last. Ties (identical keys) take consecutive ids in an
-    arbitrary order. The result is backed by a checkpoint, so the ids do not
+    arbitrary order. The result is backed by a written table, so the ids do not
     change when it is evaluated again.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = num_ranges or shuffle_partitions(spark)
     order = _order(order_cols)
-    tagged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PART, F.spark_partition_id())
-                .withColumn(_SEQ, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    tagged = materialize(df.repartitionByRange(n, *order)
+                           .sortWithinPartitions(*order)
+                           .withColumn(_PART, F.spark_partition_id())
+                           .withColumn(_SEQ, F.monotonically_increasing_id()), "ranges")
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: a bounded table, safe to order in one task and broadcast.
     offsets = counts.select(

@@ -34,9 +34,13 @@ def stage_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_stage(df: DataFrame, path: str, partition_by: Iterable[str] | None = None) -> None:
-    """Write a stage, replacing an earlier run's output at the same path."""
-    writer = df.write.mode("overwrite")
+    """Write a stage, replacing an earlier run's output at the same path.
+
+    A stage split by source is first clustered by (source, row key)."""
     parts = list(partition_by or [])
+    if parts == [SRC]:
+        df = clustered_by_source(df)
+    writer = df.write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
@@ -53,6 +57,21 @@ def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None,
     return df
 
 
+# Row keys that follow the source order, used to cluster rows before a
+# per-source write.
+SOURCE_ORDERED_KEYS = ("pd_id", "story_id")
+
+
+def clustered_by_source(df: DataFrame) -> DataFrame:
+    """Range-partition rows on (source, row key) so that each write task holds
+    one or two sources: few files per source partition, and a source with a
+    third of the rows is still spread evenly over many tasks."""
+    key = next((k for k in SOURCE_ORDERED_KEYS if k in df.columns), None)
+    if key is None:
+        return df
+    return df.repartitionByRange(F.col(SRC), F.col(key))
+
+
 def write_by_source(df: DataFrame, path: str) -> None:
     """Write one partition per source, replacing the earlier run's output."""
     write_stage(df, path, partition_by=[SRC])
