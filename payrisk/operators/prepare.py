@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import age_at, clean_amount, is_outlier
 from payrisk.plans.ids import with_dense_ids
-from payrisk.schemas import DEBT_ORDER, PAYMENT_ORDER
+from payrisk.schemas import DEBT_ORDER, DEBTS_RAW, PAYMENT_ORDER, PAYMENTS_RAW
+from payrisk.sources.tables import require_not_null
 
 PREPARED_PAYMENT_COLUMNS = ["pd_id", "legal_entity_id", "due_date", "delay_days",
                             "invoiced_amount", "industry", "data_source_id", "sex", "age",
@@ -50,8 +51,9 @@ def clean_amounts(df: DataFrame, out_col: str = "invoiced_amount") -> DataFrame:
 
 
 def prepare_payments(raw: DataFrame, id_offset: int = 0) -> DataFrame:
-    """Numbered bills with age, outlier flag and cleaned amount; no birth date."""
-    return (assign_payment_ids(raw, id_offset)
+    """Validated, numbered bills with age, outlier flag and cleaned amount; no
+    birth date."""
+    return (assign_payment_ids(require_not_null(raw, PAYMENTS_RAW, "bill_payments"), id_offset)
             .transform(add_age)
             .transform(flag_outliers)
             .transform(clean_amounts)
@@ -59,8 +61,9 @@ def prepare_payments(raw: DataFrame, id_offset: int = 0) -> DataFrame:
 
 
 def prepare_debts(raw: DataFrame) -> DataFrame:
-    """Numbered debt records; every row kept unchanged."""
-    return assign_debt_ids(raw).select(PREPARED_DEBT_COLUMNS)
+    """Validated, numbered debt records; every row kept unchanged."""
+    return assign_debt_ids(require_not_null(raw, DEBTS_RAW, "debt_records")) \
+        .select(PREPARED_DEBT_COLUMNS)
 
 
 def drop_outliers(payments: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Columns are matched by name and cast to the fixed schema. Under ANSI mode a
 value that does not fit its type (text in a number column, an out-of-range
-number) fails the job instead of turning into a silent null, and a column the
-schema declares never-null fails the job when a null arrives. The checks are
-expressions inside the scan's projection, so they cost no extra pass.
+number) fails the job instead of turning into a silent null. Ingestion also
+fails the job when a column the schema declares never-null holds a null.
 """
 
 from __future__ import annotations
@@ -24,24 +23,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _checked(col: Column, field: T.StructField, table: str) -> Column:
-    cast = col.cast(field.dataType)
-    if field.nullable:
-        return cast.alias(field.name)
-    message = f"{table}.{field.name} must not be null"
-    return F.when(cast.isNull(), F.raise_error(F.lit(message)).cast(field.dataType)) \
-        .otherwise(cast).alias(field.name)
-
-
 def apply_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Select the schema's columns by name, cast them and enforce non-null fields.
+    """Select the schema's columns by name and cast them to the schema's types.
 
-    A missing column raises at analysis time; extra columns are dropped.
+    A missing column raises at analysis time; extra columns are dropped. A cast
+    to the type a column already has disappears from the plan, so filters and
+    column lists still reach the scan.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks columns {missing}")
-    return df.select([_checked(F.col(f.name), f, table) for f in schema.fields])
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _required(col: Column, field: T.StructField, table: str) -> Column:
+    if field.nullable:
+        return col.alias(field.name)
+    message = f"{table}.{field.name} must not be null"
+    return F.when(col.isNull(), F.raise_error(F.lit(message)).cast(field.dataType)) \
+        .otherwise(col).alias(field.name)
+
+
+def require_not_null(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """Fail the job when a column the schema declares never-null holds a null.
+
+    The check is an expression in the projection, so it costs no extra pass;
+    it is applied where every column is read anyway (ingestion), because it
+    would keep filters on those columns from reaching the scan."""
+    return df.select([_required(F.col(f.name), f, table) if f.name in df.columns else F.col(f.name)
+                      for f in schema.fields if f.name in df.columns]
+                     + [F.col(c) for c in df.columns if c not in schema.fieldNames()])
 
 
 def read_parquet_table(spark: SparkSession, root: str, name: str,
