@@ -13,7 +13,8 @@ values, so a score equal to a threshold is never counted on the wrong side.
 
 The best-threshold search refines a 101-point grid to the right of the best
 point until the step is small enough; each round runs for every group still
-refining, as one pass over the scores.
+refining. After the first round the scores are narrowed to the part that can
+still move a group's counts, so later rounds read a small fraction of them.
 """
 
 from __future__ import annotations
@@ -169,7 +170,8 @@ def confusion_sweep(scored: DataFrame, bounds: DataFrame, steps: int = 100,
                     mode: str = "ratio", measured: bool = False) -> DataFrame:
     """Confusion counts at every grid step of every group.
 
-    ``scored``: (src, predictor, label, score, y). ``bounds``: one row per
+    ``scored``: (src, predictor, label, score, y[, w]); an optional ``w`` is
+    the number of scores a row stands for. ``bounds``: one row per
     group (src, predictor, label) with lo and hi; every group gets all steps,
     with zero counts when it has no scores.
     Returns group, step, threshold, tp, fn, fp, tn.
@@ -178,8 +180,13 @@ def confusion_sweep(scored: DataFrame, bounds: DataFrame, steps: int = 100,
     b = bounds if measured else broadcast_if_small(bounds.select(*GROUP, "lo", "hi"), SIDE_ROWS)
     bucketed = scored.join(b, GROUP).withColumn(
         "__b", _bucket(F.col("score"), F.col("lo"), F.col("hi"), steps, mode))
-    counts = bucketed.groupBy(*GROUP, "__b").agg(count_if(F.col("y")).alias("__pos"),
-                                                  count_if(~F.col("y")).alias("__neg"))
+    if "w" in scored.columns:
+        # Weighted rows: each stands for ``w`` scores on the same side of every threshold.
+        pos = F.sum(F.when(F.col("y"), F.col("w")).otherwise(F.lit(0)))
+        neg = F.sum(F.when(~F.col("y"), F.col("w")).otherwise(F.lit(0)))
+    else:
+        pos, neg = count_if(F.col("y")), count_if(~F.col("y"))
+    counts = bucketed.groupBy(*GROUP, "__b").agg(pos.alias("__pos"), neg.alias("__neg"))
     totals = counts.groupBy(*GROUP).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     grid = threshold_grid(bounds.select(*GROUP, "lo", "hi"), steps, mode)
     top = Window.partitionBy(*GROUP).orderBy(F.col("step").desc()) \
@@ -272,6 +279,10 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
     value when there is none). A group stops when step <= min_precision;
     otherwise it searches [best, best + step] next. Only the right side of the
     best point is refined, so the result is not a global optimum.
+
+    From the second round on, the scores are first narrowed to the group's
+    window (see ``narrow_scores``): only the first round and that one
+    narrowing read every score, later rounds read about 3% of the previous one.
     """
     steps = 100
     state = (bounds.select(*GROUP, "lo", "hi")
@@ -279,13 +290,16 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
              .withColumn("best_value", F.lit(None).cast("double"))
              .withColumn("best_threshold", F.lit(None).cast("double")))
     state = materialize(state, "search")
-    for _ in range(max_rounds):
+    pool = scored.select(*GROUP, "score", "y")
+    for round_no in range(max_rounds):
         active = state.where(~F.col("done")).select(*GROUP, "lo", "hi")
         groups = active.count()
         if groups == 0:
             break
         side = F.broadcast(active) if groups <= SIDE_ROWS else active
-        swept = with_metrics(confusion_sweep(scored, side, steps, "step", measured=True), rates)
+        if round_no > 0:
+            pool = materialize(narrow_scores(pool, side, steps), "search-scores")
+        swept = with_metrics(confusion_sweep(pool, side, steps, "step", measured=True), rates)
         order = Window.partitionBy(*GROUP).orderBy(F.col(metric).desc_nulls_last(), "step")
         best = (swept.withColumn("__r", F.row_number().over(order)).where(F.col("__r") == 1)
                 .select(*GROUP, "lo", "hi", F.col(metric).alias("__v"),
@@ -302,6 +316,35 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
     return state.select(*GROUP, "best_value", "best_threshold")
 
 
+def narrow_scores(pool: DataFrame, windows: DataFrame, steps: int = 100) -> DataFrame:
+    """Shrink the scores of each group still searching to what its later rounds can tell apart.
+
+    ``pool``: (src, predictor, label, score, y[, w]); ``windows``: (src,
+    predictor, label, lo, hi) of the groups still searching; other groups'
+    rows are dropped. Every later grid point lies in [lo, cut]: a round's grid
+    starts at one of the previous grid's points and ends one previous step
+    beyond it, so the points never pass hi + (1 + 1/100 + ...) * step, and
+    ``cut`` adds a further step and a relative float margin. Scores at or below
+    lo are predicted negative at every later point, scores above cut positive,
+    so each side collapses to one weighted row per (group, label value) whose
+    score is its member nearest the window. Equal scores in the window merge too.
+    """
+    step = (F.col("hi") - F.col("lo")) / F.lit(float(steps))
+    cut = (F.col("hi") + F.lit(2.0) * step
+           + F.lit(1e-9) * (F.abs(F.col("lo")) + F.abs(F.col("hi"))))
+    w = F.col("w") if "w" in pool.columns else F.lit(1).cast("long")
+    side = F.when(F.col("score") <= F.col("lo"), F.lit(-1)) \
+            .when(F.col("score") > cut, F.lit(1)).otherwise(F.lit(0))
+    # Window scores keep their value as key; each outside side is one key.
+    key = F.when(side == 0, F.col("score"))
+    return (pool.join(windows.select(*GROUP, "lo", "hi"), GROUP)
+                .groupBy(*GROUP, "y", side.alias("__side"), key.alias("__key"))
+                .agg(F.when(F.col("__side") == 1, F.min("score"))
+                      .otherwise(F.max("score")).alias("score"),
+                     F.sum(w).cast("long").alias("w"))
+                .select(*GROUP, "score", "y", "w"))
+
+
 def metrics_at(scored: DataFrame, thresholds: DataFrame, rates: DataFrame) -> DataFrame:
     """Confusion matrix and metrics of each group at its own threshold.
 

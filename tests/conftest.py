@@ -38,6 +38,9 @@ def spark(tmp_path_factory):
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the snapshot's tables as views named like the tables."""
     con = duckdb.connect()
+    # One thread: parallel float sums change with the thread split, which can
+    # move a score that sits on a threshold by one unit in the last place.
+    con.execute("SET threads = 1")
     for table in ("bill_payments", "debt_records", "source_codenames"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con

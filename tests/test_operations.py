@@ -111,6 +111,44 @@ def test_refining_search_matches_brute_force(spark, seed):
     assert math.isclose(got["best_value"], exp_v) and got["best_threshold"] == exp_t
 
 
+def test_refining_search_groups_ending_in_different_rounds(spark):
+    rng = random.Random(7)
+    # Made-up scores: three groups whose spreads need 1, 3 and 4 refining
+    # rounds, with many ties, so narrowed scores and finished groups mix.
+    rows, bound_rows, expected = [], [], {}
+    for pid, spread in (("narrow", 0.01), ("unit", 1.0), ("wide", 1000.0)):
+        labels = [rng.random() < 0.3 for _ in range(150)]
+        scores = [round(rng.gauss(spread if y else 0.0, spread), 1 if spread > 1 else 3)
+                  for y in labels]
+        rows += [(1, pid, "y", s, y) for s, y in zip(scores, labels)]
+        mean = sum(scores) / len(scores)
+        sd = math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores))
+        bound_rows.append((1, pid, "y", mean - 3 * sd, mean + 3 * sd))
+        expected[pid] = brute_force_search(scores, labels, mean - 3 * sd, mean + 3 * sd)
+    scored = spark.createDataFrame(rows, "data_source_id int, predictor string, label string, "
+                                         "score double, y boolean")
+    bounds = spark.createDataFrame(bound_rows, "data_source_id int, predictor string, "
+                                               "label string, lo double, hi double")
+    rates = spark.createDataFrame([(1, "y", 0.3)], "data_source_id int, label string, "
+                                                   "risk_rate double")
+    got = {r["predictor"]: r for r in ev.refine_best(scored, bounds, rates, "f1").collect()}
+    for pid, (exp_v, exp_t) in expected.items():
+        assert math.isclose(got[pid]["best_value"], exp_v), pid
+        assert got[pid]["best_threshold"] == exp_t, pid
+
+
+def test_narrowed_scores_keep_every_count(spark):
+    # Made-up scores around a window [0, 1]: each side collapses, totals stay.
+    rows = [(1, "p", "y", s, s > 0.5) for s in (-5.0, -1.0, 0.0, 0.0, 0.3, 0.3, 1.0, 1.02, 2.0, 9.0)]
+    pool = spark.createDataFrame(rows, "data_source_id int, predictor string, label string, "
+                                       "score double, y boolean")
+    windows = spark.createDataFrame([(1, "p", "y", 0.0, 1.0)], "data_source_id int, "
+                                    "predictor string, label string, lo double, hi double")
+    got = sorted((r["score"], r["y"], r["w"]) for r in ev.narrow_scores(pool, windows).collect())
+    assert got == [(0.0, False, 4), (0.3, False, 2), (1.0, True, 1), (1.02, True, 1),
+                   (2.0, True, 2)]
+
+
 def test_refresh_touches_one_source(spark, small):
     base = new_work_dir(spark, "refresh-test")
     runs.build_story_store(spark, small, base)
