@@ -7,17 +7,22 @@ not held.
 
 The answer depends only on (payer, due date), so enrichment works on distinct
 (payer, due date) keys: a payer with a tenth of all bills has a few thousand
-distinct due dates, which keeps the payer-to-debt fan-out small and the join
-free of hot keys. The per-key summary is then joined back to the bills on
-(payer, due date), a key with no hot value.
+distinct due dates. While no owner has many debt records, each key meets its
+owner's debts directly; otherwise the keys and debt events are put on a
+sorted timeline and no key is paired with a debt, so an owner with a third of
+all debt records costs a share of balanced ranges, not the product of its keys
+and its debts. The per-key summary is joined back to the bills on (payer, due
+date).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import sum_if_or_null
+from payrisk.plans.ids import range_blocks
+from payrisk.plans.materialize import materialize
 from payrisk.schemas import DAYS_TO_DEBT, DEBT_STATUSES, ENT, days_to_debt_col
 
 ENRICHMENT_COLUMNS = ["prior_credit_status_max", "later_credit_status_max", "later_debts_count",
@@ -43,14 +48,131 @@ def _held(due: Column) -> Column:
     return (F.col("valid_from") < due) & (due < F.col("valid_to"))
 
 
-def _later(due: Column) -> Column:
-    return F.col("valid_from") > due
+# Event kinds, in the order they take on the same owner and date: a debt's end
+# (held debts ending on the due date are no longer held), its start as a later
+# debt (a debt starting on the due date is not later), the key itself, its
+# start as a held debt (a debt starting on the due date is not yet held).
+_END, _LATER, _KEY, _HELD = 0, 1, 2, 3
+_OWNER, _DATE, _KIND, _ST, _TIE = "__owner", "__date", "__kind", "__st", "__tie"
+_BLK, _SEQ = "__blk", "__seq"
+
+
+def _events(keys: DataFrame, debts: DataFrame) -> DataFrame:
+    """Keys and debt events on one timeline per owner."""
+    # A unique last sort column lets the ranges split repeated (owner, date) events.
+    tie = F.col("debt_id") if "debt_id" in debts.columns else F.xxhash64(*debts.columns)
+    d = debts.select(F.col("liability_owner").alias(_OWNER), F.col("credit_status").alias(_ST),
+                     "valid_from", "valid_to", tie.cast("long").alias(_TIE))
+    holdable = (F.col("valid_to").isNotNull() & (F.col("valid_from") < F.col("valid_to"))
+                & F.col(_ST).isin(*DEBT_STATUSES))
+
+    def event(df: DataFrame, date: str, kind: int) -> DataFrame:
+        return df.select(_OWNER, F.col(date).alias(_DATE), F.lit(kind).alias(_KIND), _ST, _TIE)
+
+    k = keys.select(F.col(ENT).alias(_OWNER), F.col("due_date").alias(_DATE),
+                    F.lit(_KEY).alias(_KIND), F.lit(None).cast("int").alias(_ST),
+                    F.lit(None).cast("long").alias(_TIE))
+    return (k.unionByName(event(d, "valid_from", _LATER))
+             .unionByName(event(d.where(holdable), "valid_from", _HELD))
+             .unionByName(event(d.where(holdable), "valid_to", _END)))
+
+
+def _parts() -> dict[str, tuple[Column, str]]:
+    """Per-event contributions and how they combine: later debts (count,
+    highest status, first start per status) and held-debt balance per status."""
+    kind, st = F.col(_KIND), F.col(_ST)
+    later = kind == _LATER
+    parts = {"cnt": (F.when(later, F.lit(1).cast("long")), "sum"),
+             "top": (F.when(later, st), "max")}
+    for k in DEBT_STATUSES:
+        parts[f"first{k}"] = (F.when(later & (st == k), F.col(_DATE)), "min")
+        parts[f"held{k}"] = (F.when((kind == _HELD) & (st == k), F.lit(1).cast("long"))
+                              .when((kind == _END) & (st == k), F.lit(-1).cast("long")), "sum")
+    return parts
+
+
+_AGG = {"sum": F.sum, "max": F.max, "min": F.min}
+_MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+          "max": F.greatest, "min": F.least}
+
+
+def situation_by_timeline(keys: DataFrame, debts: DataFrame) -> DataFrame:
+    """Debt summary per distinct (legal_entity_id, due_date) key, for any skew.
+
+    Keys and debt events are put on one timeline ordered by (owner, date,
+    event kind). For a key, later debts are the later-start events after it
+    and held debts the balance of held-starts minus ends before it, both within
+    the same owner. The timeline is cut into balanced ranges (a hot owner
+    spans many of them); each range computes its part with windows over
+    (range, owner), and the owners cut by range edges get the rest from one
+    row per (range, edge owner), so no key is ever paired with a debt.
+    """
+    tagged = range_blocks(_events(keys, debts), [_OWNER, _DATE, _KIND, _TIE], _BLK, _SEQ)
+    edges_of = tagged.groupBy(_BLK).agg(F.min(_SEQ).alias("__lo"), F.max(_SEQ).alias("__hi"))
+    # One row per range, a bound chosen by the session's partition count.
+    tagged = tagged.join(F.broadcast(edges_of), _BLK)
+    parts = _parts()
+    own = Window.partitionBy(_BLK, _OWNER).orderBy(_SEQ)
+    after = own.rowsBetween(1, Window.unboundedFollowing)
+    before = own.rowsBetween(Window.unboundedPreceding, -1)
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cols = []
+    for name, (expr, how) in parts.items():
+        frame = before if name.startswith("held") else after
+        cols += [_AGG[how](expr).over(frame).alias(f"__in_{name}"),
+                 _AGG[how](expr).over(whole).alias(f"__all_{name}")]
+    is_edge = (F.col(_SEQ) == F.col("__lo")) | (F.col(_SEQ) == F.col("__hi"))
+    local = materialize(
+        tagged.select(_BLK, _SEQ, _OWNER, _DATE, _KIND, is_edge.alias("__edge"), *cols)
+              .where((F.col(_KIND) == _KEY) | F.col("__edge")), "debt-timeline")
+    # Owners cut by a range edge: what their other ranges hold, before and after.
+    edges = local.where(F.col("__edge")).dropDuplicates([_BLK, _OWNER])
+    across = Window.partitionBy(_OWNER).orderBy(_BLK)
+    carry = edges.select(_BLK, _OWNER, *[
+        _AGG[how](F.col(f"__all_{name}")).over(
+            across.rowsBetween(Window.unboundedPreceding, -1) if name.startswith("held")
+            else across.rowsBetween(1, Window.unboundedFollowing)).alias(f"__out_{name}")
+        for name, (_, how) in parts.items()])
+    # The carry table has at most two rows per range.
+    joined = local.where(F.col(_KIND) == _KEY).join(F.broadcast(carry), [_BLK, _OWNER], "left")
+    total = {name: _MERGE[how](F.col(f"__in_{name}"), F.col(f"__out_{name}"))
+             for name, (_, how) in parts.items()}
+    due = F.col(_DATE)
+    held = F.greatest(*[F.when(total[f"held{k}"] > 0, F.lit(k)) for k in DEBT_STATUSES])
+    out = joined.select(
+        F.col(_OWNER).alias(ENT), due.alias("due_date"),
+        held.alias("prior_credit_status_max"),
+        total["top"].alias("later_credit_status_max"),
+        F.when(total["cnt"] > 0, total["cnt"]).alias("later_debts_count"),
+        *[F.datediff(total[f"first{k}"], due).alias(days_to_debt_col(k))
+          for k in DEBT_STATUSES])
+    return _with_other_statuses(out, keys, debts)
+
+
+def _with_other_statuses(out: DataFrame, keys: DataFrame, debts: DataFrame) -> DataFrame:
+    """Raise the held status by debts whose status lies outside DEBT_STATUSES.
+
+    Such records do not occur in well-formed data; they are paired with their
+    owner's keys directly (an empty side is dropped by adaptive execution).
+    """
+    other = _debt_side(debts).where(~F.col("credit_status").isin(*DEBT_STATUSES))
+    due = F.col("due_date")
+    held = (keys.join(other, F.col(ENT) == F.col("__owner"))
+                .groupBy(ENT, "due_date")
+                .agg(F.max(F.when(_held(due), F.col("credit_status"))).alias("__other")))
+    return (out.join(held, [ENT, "due_date"], "left")
+               .withColumn("prior_credit_status_max",
+                           F.greatest("prior_credit_status_max", "__other"))
+               .drop("__other"))
+
 
+def situation_by_pairs(keys: DataFrame, debts: DataFrame) -> DataFrame:
+    """Debt summary per key by meeting each key with every debt of its owner.
 
-def debt_situation(keys: DataFrame, debts: DataFrame) -> DataFrame:
-    """Debt summary per distinct (legal_entity_id, due_date) key."""
+    Linear only while no owner has many debts: see ``debt_situation``.
+    """
     due = F.col("due_date")
-    later = _later(due)
+    later = F.col("valid_from") > due
     days = F.datediff(F.col("valid_from"), due)
     aggs = [
         F.max(F.when(_held(due), F.col("credit_status"))).alias("prior_credit_status_max"),
@@ -64,8 +186,31 @@ def debt_situation(keys: DataFrame, debts: DataFrame) -> DataFrame:
                 .groupBy(ENT, "due_date").agg(*aggs))
 
 
-def enrich_payments(payments: DataFrame, debts: DataFrame) -> DataFrame:
+# Most debts one owner may have for the pairwise plan: each key then meets at
+# most this many debts, so the pairs stay within a constant factor of the keys
+# (an owner with many bills is split by adaptive execution's skew handling).
+PAIRS_MAX_DEBTS_PER_OWNER = 256
+
+
+def debt_situation(keys: DataFrame, debts: DataFrame,
+                   max_debts_per_owner: int = PAIRS_MAX_DEBTS_PER_OWNER) -> DataFrame:
+    """Debt summary per distinct (legal_entity_id, due_date) key.
+
+    The debts per owner are counted first (one aggregate over the debt
+    table). When no owner has more than ``max_debts_per_owner`` debts the keys
+    meet their owner's debts directly; otherwise the timeline plan runs, whose
+    cost does not depend on how the debts are spread over owners.
+    """
+    top = (debts.groupBy("liability_owner").agg(F.count(F.lit(1)).alias("__n"))
+           .agg(F.max("__n")).first()[0]) or 0
+    if top <= max_debts_per_owner:
+        return situation_by_pairs(keys, debts)
+    return situation_by_timeline(keys, debts)
+
+
+def enrich_payments(payments: DataFrame, debts: DataFrame,
+                    max_debts_per_owner: int = PAIRS_MAX_DEBTS_PER_OWNER) -> DataFrame:
     """Every bill (outliers included) with its debt situation; row count unchanged."""
     keys = payments.select(ENT, "due_date").distinct()
-    summary = debt_situation(keys, debts)
+    summary = debt_situation(keys, debts, max_debts_per_owner)
     return payments.join(summary, [ENT, "due_date"], "left")

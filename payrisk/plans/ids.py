@@ -25,6 +25,27 @@ def _order(cols: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
+def range_blocks(df: DataFrame, order_cols: list[str | Column], block_col: str, seq_col: str,
+                 num_ranges: int | None = None) -> DataFrame:
+    """Tag rows with their range (``block_col``) and an increasing position
+    within it (``seq_col``) in ``order_cols`` order (ascending, nulls last).
+
+    Ranges are consecutive slices of the global order whose sizes are balanced
+    by sampling, so a block never holds more than about 1/num_ranges of the
+    rows, however skewed the keys' leading columns are (rows with fully equal
+    keys cannot be split: give the order a unique last column). The result is
+    backed by a written table, so the tags do not change when re-evaluated.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_ranges or shuffle_partitions(spark)
+    order = _order(order_cols)
+    return materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn(block_col, F.spark_partition_id())
+                         .withColumn(seq_col, F.monotonically_increasing_id()), "ranges")
+
+
 def with_dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str,
                    num_ranges: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1-based position of each row in ``order_cols`` order.
@@ -33,14 +54,7 @@ def with_dense_ids(df: DataFrame, order_cols: list[str | Column], id_col: str,
     arbitrary order. The result is backed by a written table, so the ids do not
     change when it is evaluated again.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_ranges or shuffle_partitions(spark)
-    order = _order(order_cols)
-    tagged = materialize(df.repartitionByRange(n, *order)
-                           .sortWithinPartitions(*order)
-                           .withColumn(_PART, F.spark_partition_id())
-                           .withColumn(_SEQ, F.monotonically_increasing_id()), "ranges")
+    tagged = range_blocks(df, order_cols, _PART, _SEQ, num_ranges)
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: a bounded table, safe to order in one task and broadcast.
     offsets = counts.select(

@@ -1,6 +1,7 @@
 """Properties of the whole chain and of the operational jobs.
 
-Block-size invariance, the refining search against a brute-force version,
+Block-size invariance, debt enrichment of a hot owner against a brute-force
+version, the refining search against a brute-force version,
 curve laws, refresh of one source, resuming a stopped run, stream against
 batch enrichment, the reproducible sample and the CSV round trip.
 """
@@ -19,6 +20,7 @@ from payrisk.jobs import runs
 from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.operators import evaluate as ev
 from payrisk.operators import sampling
+from payrisk.operators.debts import situation_by_pairs, situation_by_timeline
 from payrisk.operators.features import STORY_COLUMNS
 from payrisk.schemas import DEBTS_RAW, ENT, PAYMENTS_RAW, SRC
 from payrisk.session import new_work_dir
@@ -67,6 +69,49 @@ def test_rates_never_rise_and_cells_add_up(chain):
     assert joined.where(F.col("cells") != F.col("n")).count() == 0
 
 
+def brute_force_situation(due, debts):
+    """The debt situation of one key, straight from the rules."""
+    held = [st for st, vf, vt in debts if vt is not None and vf < due < vt]
+    later = [(st, vf) for st, vf, vt in debts if vf > due]
+    firsts = [min(((vf - due).days for st, vf in later if st == k), default=None)
+              for k in (1, 2, 3, 4)]
+    return (max(held, default=None), max((st for st, _ in later), default=None),
+            len(later) or None, *firsts)
+
+
+@pytest.mark.parametrize("ranges", [3, 40])
+def test_hot_owner_debt_situation_matches_brute_force(spark, ranges):
+    import datetime as dt
+    rng = random.Random(11)
+    day0 = dt.date(2020, 1, 1)
+    # Made-up payers: owner 1 holds most keys and debts, with repeated debt
+    # records, debts starting or ending on due dates, open-ended and reversed
+    # validity, and one record with a status outside 1..4.
+    debts = {1: [], 2: [], 3: []}
+    for owner, n in ((1, 150), (2, 5), (3, 0)):
+        for _ in range(n):
+            vf = day0 + dt.timedelta(rng.randrange(0, 400, 5))
+            vt = rng.choice([None, vf + dt.timedelta(rng.randrange(-10, 120, 5))])
+            debts[owner].append((rng.randint(1, 4), vf, vt))
+    debts[1] += [debts[1][0]] * 3 + [(5, day0, day0 + dt.timedelta(30))]
+    keys = [(o, day0 + dt.timedelta(d)) for o, n in ((1, 120), (2, 10), (3, 4))
+            for d in sorted(rng.sample(range(-20, 420, 2), n))]
+    key_df = spark.createDataFrame(keys, f"{ENT} long, due_date date")
+    debt_rows = [(i, o, st, vf, vt) for i, (o, (st, vf, vt)) in enumerate(
+        (o, d) for o, ds in debts.items() for d in ds)]
+    debt_df = spark.createDataFrame(debt_rows, "debt_id long, liability_owner long, "
+                                               "credit_status int, valid_from date, valid_to date")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    try:
+        by_timeline = situation_by_timeline(key_df, debt_df).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = [(o, due, *brute_force_situation(due, debts[o])) for o, due in keys]
+    assert_same_rows(by_timeline, expected)
+    assert_same_rows(situation_by_pairs(key_df, debt_df).collect(), expected)
+
+
 def _f1(tp, fp, fn):
     return None if tp == 0 else 2 * tp / (2 * tp + fp + fn)
 

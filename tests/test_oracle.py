@@ -18,6 +18,7 @@ from payrisk.jobs.chain import ENRICHED_COLUMNS, GROUPED_COLUMNS, Chain
 from payrisk.operators import evaluate as ev
 from payrisk.operators import profile as prof
 from payrisk.operators import reports as rep
+from payrisk.operators.debts import enrich_payments
 from payrisk.operators.features import SCALING_COLUMNS, STORY_COLUMNS
 from payrisk.schemas import ENT, SRC
 
@@ -43,6 +44,13 @@ def test_enrichment(snapshot):
     assert_matches_sql(chain.enriched.select(ENRICHED_COLUMNS), con, ingest.PAYMENT_ENRICHMENT_SQL)
 
 
+def test_enrichment_on_the_timeline(snapshot):
+    chain, con = snapshot
+    # A bound of 0 debts per owner forces the plan used when owners are hot.
+    enriched = enrich_payments(chain.payments, chain.debts, max_debts_per_owner=0)
+    assert_matches_sql(enriched.select(ENRICHED_COLUMNS), con, ingest.PAYMENT_ENRICHMENT_SQL)
+
+
 def test_grouped_payments(snapshot):
     chain, con = snapshot
     assert_matches_sql(chain.grouped.select(GROUPED_COLUMNS), con, stories.GROUPED_PAYMENTS_SQL)
