@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from payrisk.jobs.chain import Chain
 from payrisk.operators import codenames as names
 from payrisk.operators import evaluate as ev
+from payrisk.operators.debts import enrich_payments
 from payrisk.operators.features import story_table
 from payrisk.schemas import DEBTS_RAW, PAYMENTS_RAW
 
@@ -87,16 +88,22 @@ def test_ids_are_dense_and_ordered(spark):
 
 # ---------------------------------------------------------------- debts
 
-@pytest.mark.parametrize("debts, expected", [
+DAY_100_CASES = [
     ([], (None, None, None, [None] * 4)),
     ([(2, 99, 101)], (2, None, None, [None] * 4)),
     ([(2, 100, 200), (3, 50, 100)], (None, None, None, [None] * 4)),
     ([(1, 110, 200), (1, 130, 200), (4, 500, 600)], (None, 4, 3, [10, None, None, 400])),
     ([(3, 50, None)], (None, None, None, [None] * 4)),
-])
-def test_debt_situation_for_day_100(spark, debts, expected):
+    ([(2, 60, 50), (1, 100, 120), (1, 100, 120)], (None, None, None, [None] * 4)),
+]
+
+
+@pytest.mark.parametrize("pairwise", [True, False])
+@pytest.mark.parametrize("debts, expected", DAY_100_CASES)
+def test_debt_situation_for_day_100(spark, debts, expected, pairwise):
     c = chain_for(spark, simple_bills([100]), [(7, s, f, t) for s, f, t in debts])
-    r = c.enriched.first()
+    # A bound of 0 debts per owner forces the timeline plan.
+    r = enrich_payments(c.payments, c.debts, 10 ** 6 if pairwise else 0).first()
     days = [r[f"later_credit_status_{k}_min_days_to_valid_from"] for k in (1, 2, 3, 4)]
     assert (r["prior_credit_status_max"], r["later_credit_status_max"],
             r["later_debts_count"], days) == expected
