@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import sum_if_or_null
+from payrisk.functions.columns import count_if, sum_if_or_null
 from payrisk.plans.ids import range_blocks
 from payrisk.plans.materialize import materialize
 from payrisk.schemas import DAYS_TO_DEBT, DEBT_STATUSES, ENT, days_to_debt_col
@@ -96,7 +96,8 @@ _MERGE = {"sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
           "max": F.greatest, "min": F.least}
 
 
-def situation_by_timeline(keys: DataFrame, debts: DataFrame) -> DataFrame:
+def situation_by_timeline(keys: DataFrame, debts: DataFrame,
+                          other_statuses: bool = True) -> DataFrame:
     """Debt summary per distinct (legal_entity_id, due_date) key, for any skew.
 
     Keys and debt events are put on one timeline ordered by (owner, date,
@@ -106,6 +107,8 @@ def situation_by_timeline(keys: DataFrame, debts: DataFrame) -> DataFrame:
     spans many of them); each range computes its part with windows over
     (range, owner), and the owners cut by range edges get the rest from one
     row per (range, edge owner), so no key is ever paired with a debt.
+    ``other_statuses``: whether debts with a status outside DEBT_STATUSES may
+    occur (they are then handled separately).
     """
     tagged = range_blocks(_events(keys, debts), [_OWNER, _DATE, _KIND, _TIE], _BLK, _SEQ)
     edges_of = tagged.groupBy(_BLK).agg(F.min(_SEQ).alias("__lo"), F.max(_SEQ).alias("__hi"))
@@ -146,7 +149,7 @@ def situation_by_timeline(keys: DataFrame, debts: DataFrame) -> DataFrame:
         F.when(total["cnt"] > 0, total["cnt"]).alias("later_debts_count"),
         *[F.datediff(total[f"first{k}"], due).alias(days_to_debt_col(k))
           for k in DEBT_STATUSES])
-    return _with_other_statuses(out, keys, debts)
+    return _with_other_statuses(out, keys, debts) if other_statuses else out
 
 
 def _with_other_statuses(out: DataFrame, keys: DataFrame, debts: DataFrame) -> DataFrame:
@@ -196,16 +199,18 @@ def debt_situation(keys: DataFrame, debts: DataFrame,
                    max_debts_per_owner: int = PAIRS_MAX_DEBTS_PER_OWNER) -> DataFrame:
     """Debt summary per distinct (legal_entity_id, due_date) key.
 
-    The debts per owner are counted first (one aggregate over the debt
-    table). When no owner has more than ``max_debts_per_owner`` debts the keys
+    The debts per owner, and those with a status outside DEBT_STATUSES, are
+    counted first (one aggregate over the debt table). When no owner has more than ``max_debts_per_owner`` debts the keys
     meet their owner's debts directly; otherwise the timeline plan runs, whose
     cost does not depend on how the debts are spread over owners.
     """
-    top = (debts.groupBy("liability_owner").agg(F.count(F.lit(1)).alias("__n"))
-           .agg(F.max("__n")).first()[0]) or 0
-    if top <= max_debts_per_owner:
+    other = ~F.col("credit_status").isin(*DEBT_STATUSES)
+    top, others = (debts.groupBy("liability_owner")
+                   .agg(F.count(F.lit(1)).alias("__n"), count_if(other).alias("__other"))
+                   .agg(F.max("__n"), F.sum("__other")).first())
+    if (top or 0) <= max_debts_per_owner:
         return situation_by_pairs(keys, debts)
-    return situation_by_timeline(keys, debts)
+    return situation_by_timeline(keys, debts, other_statuses=bool(others))
 
 
 def enrich_payments(payments: DataFrame, debts: DataFrame,
