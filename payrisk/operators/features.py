@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.columns import safe_div
 from payrisk.plans.broadcast import broadcast_if_small
+from payrisk.plans.quantiles import grouped_quantiles_counted
 from payrisk.schemas import AMOUNT_NULL_SHARE_MAX, ENT, HORIZON_MAX, HORIZON_MIN, SRC
 
 SCALING_COLUMNS = ["delay_mean", "delay_stddev", "amount_median", "amount_iqr",
@@ -31,33 +32,35 @@ SCALING_COLUMNS = ["delay_mean", "delay_stddev", "amount_median", "amount_iqr",
 def scaling_params(grouped: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per-source scaling constants over usable bills (repeats included).
 
-    Exact quantiles interpolate linearly between ranks; their aggregation state
-    is one counter per distinct amount, so memory follows the amount domain,
-    not the row count. ``exact=False`` uses a bounded-memory sketch instead and
-    adds the 0.25 and 0.75 quantiles (amount_q1, amount_q3).
+    Exact quantiles interpolate linearly between ranks. They are computed from
+    the counts of each distinct (source, amount), placed in balanced ranges,
+    so no source's amounts are gathered in one task however large it is.
+    ``exact=False`` uses a bounded-memory sketch instead. Both give the 0.25
+    and 0.75 quantiles too (amount_q1, amount_q3).
     """
     amount = F.col("invoiced_amount")
-    if exact:
-        qs = F.percentile(amount.cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        qs = F.percentile_approx(amount.cast("double"),
-                                 F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-    df = grouped.groupBy(SRC).agg(
+    moments = [
         F.avg("delay_days").alias("delay_mean"),
         F.stddev_pop("delay_days").alias("delay_stddev"),
-        qs.alias("__q"),
         F.min(amount).alias("amount_min"),
         safe_div(F.count(F.when(amount.isNull(), F.lit(1))), F.count(F.lit(1)))
         .alias("amount_null_share"),
-    )
-    out = df.select(
-        SRC, "delay_mean", "delay_stddev",
-        F.col("__q")[1].alias("amount_median"),
-        F.col("__q")[0].alias("amount_q1"),
-        F.col("__q")[2].alias("amount_q3"),
-        (F.col("__q")[2] - F.col("__q")[0]).alias("amount_iqr"),
+    ]
+    if exact:
+        df = grouped.groupBy(SRC).agg(*moments).join(
+            grouped_quantiles_counted(grouped, [SRC], "invoiced_amount",
+                                      {"amount_q1": 0.25, "amount_median": 0.5,
+                                       "amount_q3": 0.75}), SRC, "left")
+    else:
+        qs = F.percentile_approx(amount.cast("double"),
+                                 F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        df = grouped.groupBy(SRC).agg(*moments, qs.alias("__q")).select(
+            "*", F.col("__q")[0].alias("amount_q1"), F.col("__q")[1].alias("amount_median"),
+            F.col("__q")[2].alias("amount_q3"))
+    return df.select(
+        SRC, "delay_mean", "delay_stddev", "amount_median", "amount_q1", "amount_q3",
+        (F.col("amount_q3") - F.col("amount_q1")).alias("amount_iqr"),
         "amount_null_share", "amount_min")
-    return out
 
 
 def _usable_amounts() -> F.Column:

@@ -22,6 +22,7 @@ from payrisk.operators import evaluate as ev
 from payrisk.operators import sampling
 from payrisk.operators.debts import situation_by_pairs, situation_by_timeline
 from payrisk.operators.features import STORY_COLUMNS
+from payrisk.plans.quantiles import grouped_quantiles_counted
 from payrisk.schemas import DEBTS_RAW, ENT, PAYMENTS_RAW, SRC
 from payrisk.session import new_work_dir
 from payrisk.sources.stages import export_csv
@@ -112,6 +113,38 @@ def test_hot_owner_debt_situation_matches_brute_force(spark, ranges):
     assert_same_rows(situation_by_pairs(key_df, debt_df).collect(), expected)
 
 
+def _quantile(values, p):
+    """Linear interpolation between the ranks around (n - 1) * p."""
+    xs = sorted(values)
+    h = (len(xs) - 1) * p
+    lo, hi = math.floor(h), math.ceil(h)
+    return xs[lo] + (h - lo) * (xs[hi] - xs[lo])
+
+
+@pytest.mark.parametrize("ranges", [2, 30])
+def test_counted_quantiles_match_sorted_values(spark, ranges):
+    rng = random.Random(5)
+    # Made-up amounts: one group holds most rows and repeats few values, a
+    # one-row group, a group with a null, a group with only nulls.
+    rows = [(1, rng.choice([100, 200, 250, 999, 5000])) for _ in range(400)]
+    rows += [(2, rng.randint(-50, 50)) for _ in range(37)] + [(3, 7)] + [(4, 1), (4, None), (4, 3)]
+    rows += [(5, None)]
+    df = spark.createDataFrame(rows, "g int, v int")
+    probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    try:
+        got = grouped_quantiles_counted(df, ["g"], "v", probs).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = []
+    for g in sorted({g for g, _ in rows}):
+        vals = [v for h, v in rows if h == g and v is not None]
+        if vals:
+            expected.append((g, *[float(_quantile(vals, p)) for p in probs.values()]))
+    assert_same_rows(got, expected)
+
+
 def _f1(tp, fp, fn):
     return None if tp == 0 else 2 * tp / (2 * tp + fp + fn)
 
