@@ -187,16 +187,22 @@ def confusion_sweep(scored: DataFrame, bounds: DataFrame, steps: int = 100,
     else:
         pos, neg = count_if(F.col("y")), count_if(~F.col("y"))
     counts = bucketed.groupBy(*GROUP, "__b").agg(pos.alias("__pos"), neg.alias("__neg"))
-    totals = counts.groupBy(*GROUP).agg(F.sum("__pos").alias("__P"), F.sum("__neg").alias("__N"))
     grid = threshold_grid(bounds.select(*GROUP, "lo", "hi"), steps, mode)
-    top = Window.partitionBy(*GROUP).orderBy(F.col("step").desc()) \
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = (grid.join(counts.withColumnRenamed("__b", "step"), [*GROUP, "step"], "left")
-                 .join(totals, GROUP, "left")
-                 .withColumn("tp", F.sum(F.coalesce("__pos", F.lit(0))).over(top).cast("long"))
-                 .withColumn("fp", F.sum(F.coalesce("__neg", F.lit(0))).over(top).cast("long"))
-                 .withColumn("__P", F.coalesce("__P", F.lit(0)).cast("long"))
-                 .withColumn("__N", F.coalesce("__N", F.lit(0)).cast("long")))
+    # Step -1 holds the scores at or below every threshold: it only adds to the
+    # class totals, which a whole-group frame of the same window gives.
+    below = bounds.select(*GROUP, "lo", "hi", F.lit(-1).alias("step"),
+                          F.lit(None).cast("double").alias("threshold"))
+    ordered = Window.partitionBy(*GROUP).orderBy(F.col("step").desc())
+    top = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pos_b, neg_b = F.coalesce("__pos", F.lit(0)), F.coalesce("__neg", F.lit(0))
+    swept = (grid.unionByName(below)
+                 .join(counts.withColumnRenamed("__b", "step"), [*GROUP, "step"], "left")
+                 .withColumn("tp", F.sum(pos_b).over(top).cast("long"))
+                 .withColumn("fp", F.sum(neg_b).over(top).cast("long"))
+                 .withColumn("__P", F.sum(pos_b).over(whole).cast("long"))
+                 .withColumn("__N", F.sum(neg_b).over(whole).cast("long"))
+                 .where(F.col("step") >= 0))
     return swept.select(*GROUP, "step", "threshold", "lo", "hi", "tp",
                         (F.col("__P") - F.col("tp")).alias("fn"), "fp",
                         (F.col("__N") - F.col("fp")).alias("tn"))
