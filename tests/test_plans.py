@@ -38,10 +38,12 @@ def chain(spark, data_dir):
     return Chain(spark, f"{data_dir}/sf0.001")
 
 
-@pytest.mark.parametrize("stage", ["enrichment", "stories", "story_table", "sweep"])
+@pytest.mark.parametrize("stage", ["enrichment", "timeline", "stories", "story_table", "sweep"])
 def test_core_plans_avoid_slow_and_unbounded_operators(chain, stage):
     if stage == "enrichment":
         df = enrich_payments(chain.payments, chain.debts)
+    elif stage == "timeline":
+        df = enrich_payments(chain.payments, chain.debts, max_debts_per_owner=0)
     elif stage == "stories":
         df = build_grouped(chain.usable, chain.block_rows)
     elif stage == "story_table":
@@ -51,7 +53,7 @@ def test_core_plans_avoid_slow_and_unbounded_operators(chain, stage):
     plan = plan_of(df)
     for node in FORBIDDEN:
         assert node not in plan, f"{node} in {stage} plan"
-    if stage in ("enrichment", "story_table"):
+    if stage in ("enrichment", "timeline", "story_table"):
         assert unpartitioned_windows(plan) == 0
 
 
