@@ -128,7 +128,8 @@ class Chain:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return ev.story_risk_rate(self.stories)
+        # Two rows per source, joined by every round of the threshold searches.
+        return materialize(ev.story_risk_rate(self.stories), "risk-rates")
 
     @cached_property
     def predictor_stats(self) -> DataFrame:
