@@ -19,7 +19,7 @@ from payrisk.operators import evaluate as ev
 from payrisk.operators import profile as prof
 from payrisk.operators import reports as rep
 from payrisk.operators.debts import enrich_payments
-from payrisk.operators.features import SCALING_COLUMNS, STORY_COLUMNS
+from payrisk.operators.features import SCALING_COLUMNS, STORY_COLUMNS, scaling_params
 from payrisk.schemas import ENT, SRC
 
 
@@ -70,6 +70,9 @@ def test_dividers_and_links(snapshot):
 def test_scaling(snapshot):
     chain, con = snapshot
     assert_matches_sql(chain.params.select(SRC, *SCALING_COLUMNS), con, stories.SCALING_PARAMS_SQL)
+    # A bound of 0 distinct amounts forces the counted quantiles.
+    counted = scaling_params(chain.grouped, max_distinct=0)
+    assert_matches_sql(counted.select(SRC, *SCALING_COLUMNS), con, stories.SCALING_PARAMS_SQL)
     assert_matches_sql(chain.scaled.select("pd_id", "severity"), con, stories.SEVERITY_SQL)
     assert_matches_sql(chain.scaled.select("pd_id", "invoiced_amount_filled"), con,
                        stories.IMPUTE_AMOUNT_SQL)
