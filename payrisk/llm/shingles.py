@@ -15,14 +15,14 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: An odd base, its inverse modulo 2**64 and odd factors that tell apart a shingle's words.
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 _FACTORS = [pow(0xD6E8FEB86659FD93, k + 1, 1 << 64) for k in range(16)]
 
 _powers: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64."""
     if len(_powers.get(base, ())) < n:
         _powers[base] = np.concatenate([[np.uint64(1)], np.cumprod(np.full(max(n, CHUNK * 2), base, np.uint64))])
@@ -43,8 +43,8 @@ def _chunk_sets(texts: Sequence[bytes], words: int) -> Iterator[np.ndarray]:
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
     sums = np.concatenate([[np.uint64(0)],
-                           np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)))])
-    word = mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts]
+                           np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)))])
+    word = mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts]
                  + (ends - starts).astype(np.uint64))
     last = np.searchsorted(starts, ends_of_texts)
     shingle = np.zeros(max(len(word) - words + 1, 0), dtype=np.uint64)
