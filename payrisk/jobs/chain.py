@@ -24,12 +24,13 @@ from payrisk.operators import evaluate as ev
 from payrisk.operators.debts import ENRICHMENT_COLUMNS, enrich_payments
 from payrisk.operators.features import add_scaled_values, scaling_params, story_table
 from payrisk.operators.prepare import (PREPARED_PAYMENT_COLUMNS, drop_outliers, prepare_debts,
-                                       prepare_payments)
+                                       prepare_payments, unnumbered_payments)
 from payrisk.operators.stories import build_grouped, default_block_rows
 from payrisk.plans.materialize import materialize
-from payrisk.schemas import DAYS_TO_DEBT, ENT, SRC
+from payrisk.schemas import DAYS_TO_DEBT, DEBTS_RAW, ENT, SRC
 from payrisk.session import apply_recommended_conf, checkpoint_dir
-from payrisk.sources.tables import read_bill_payments, read_debt_records, read_source_codenames
+from payrisk.sources.tables import (read_bill_payments, read_debt_records,
+                                    read_source_codenames, require_not_null)
 
 ENRICHED_COLUMNS = PREPARED_PAYMENT_COLUMNS + ENRICHMENT_COLUMNS
 GROUPED_COLUMNS = ["pd_id", SRC, ENT, "due_date", "delay_days", "invoiced_amount",
@@ -76,13 +77,21 @@ class Chain:
     def payments(self) -> DataFrame:
         return prepare_payments(self.raw_payments, self._id_offset)
 
+    @cached_property
+    def unnumbered(self) -> DataFrame:
+        return unnumbered_payments(self.raw_payments)
+
+    @cached_property
+    def valid_debts(self) -> DataFrame:
+        return require_not_null(self.raw_debts, DEBTS_RAW, "debt_records")
+
     @cached_property
     def debts(self) -> DataFrame:
         return prepare_debts(self.raw_debts)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return materialize(enrich_payments(self.payments, self.debts).select(ENRICHED_COLUMNS),
+        return materialize(enrich_payments(self.payments, self.valid_debts).select(ENRICHED_COLUMNS),
                            "enriched")
 
     @cached_property

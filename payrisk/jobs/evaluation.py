@@ -213,6 +213,16 @@ SELECT data_source_id, predictor, label, step, threshold, tp, tn, f1, accuracy,
 FROM sweep_metrics"""
 
 
+def kappa_curve(spark: SparkSession, root: str, steps: int = 100, lo: float | None = None,
+                hi: float | None = None) -> DataFrame:
+    """Kappa of every predictor and label along a grid that the caller may set."""
+    return threshold_sweep(spark, root, steps, lo, hi).select(*GROUP, "step", "threshold", "kappa")
+
+
+KAPPA_CURVE_SQL = f"""
+SELECT data_source_id, predictor, label, step, threshold, kappa FROM ({THRESHOLD_SWEEP_SQL})"""
+
+
 def f1_max(spark: SparkSession, root: str, min_precision: float = 0.001) -> DataFrame:
     """Best F1 and its threshold per source, predictor and label (refining search)."""
     chain = Chain(spark, root)

@@ -100,7 +100,7 @@ TIMING_STATS = ["late_mean", "late_stddev", "late_count", "prepaid_mean", "prepa
 
 def record_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per source: bills with and without outliers."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), RECORD_COUNTS)
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), RECORD_COUNTS)
 
 
 RECORD_COUNTS_SQL = _sql(RECORD_COUNTS)
@@ -108,7 +108,7 @@ RECORD_COUNTS_SQL = _sql(RECORD_COUNTS)
 
 def outlier_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per source: bills with delays below -90 and above 365 days."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), OUTLIER_COUNTS)
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), OUTLIER_COUNTS)
 
 
 OUTLIER_COUNTS_SQL = _sql(OUTLIER_COUNTS)
@@ -130,7 +130,7 @@ def distinct_payers_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def age_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source: mean, spread and mode skewness of payer ages."""
-    payers = prof.payer_rows(Chain(spark, root).payments)
+    payers = prof.payer_rows(Chain(spark, root).unnumbered)
     return _select(prof.entity_stats(payers), AGE_STATS)
 
 
@@ -139,7 +139,7 @@ AGE_STATS_SQL = _sql(AGE_STATS, "WHERE records_wo_outliers > 0")
 
 def gender_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Per source: men to women among payers and the share of unknown sex."""
-    payers = prof.payer_rows(Chain(spark, root).payments)
+    payers = prof.payer_rows(Chain(spark, root).unnumbered)
     return _select(prof.entity_stats(payers), GENDER_RATIO)
 
 
@@ -148,7 +148,7 @@ GENDER_RATIO_SQL = _sql(GENDER_RATIO, "WHERE records_wo_outliers > 0")
 
 def amount_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source: ordinary amount mean and spread, missing and very large amounts."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), AMOUNT_STATS)
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), AMOUNT_STATS)
 
 
 AMOUNT_STATS_SQL = _sql(AMOUNT_STATS)
@@ -156,7 +156,7 @@ AMOUNT_STATS_SQL = _sql(AMOUNT_STATS)
 
 def delay_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source: mean delay and its population standard deviation."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), DELAY_STATS)
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), DELAY_STATS)
 
 
 DELAY_STATS_SQL = _sql(DELAY_STATS)
@@ -164,7 +164,7 @@ DELAY_STATS_SQL = _sql(DELAY_STATS)
 
 def payment_timing_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per source: late, prepaid and on-time bills with their delay figures."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), TIMING_STATS)
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), TIMING_STATS)
 
 
 PAYMENT_TIMING_STATS_SQL = _sql(TIMING_STATS)
@@ -172,7 +172,7 @@ PAYMENT_TIMING_STATS_SQL = _sql(TIMING_STATS)
 
 def source_industry(spark: SparkSession, root: str) -> DataFrame:
     """Per source: the industry text of its first usable bill."""
-    return _select(prof.bill_stats(Chain(spark, root).payments), ["industry"]) \
+    return _select(prof.bill_stats(Chain(spark, root).unnumbered), ["industry"]) \
         .where("industry IS NOT NULL")
 
 
@@ -217,6 +217,20 @@ SELECT a.bin, coalesce(c.payments, 0) AS payments,
 FROM axis a LEFT JOIN counts c USING (bin)"""
 
 
+def delay_histogram_wide(spark: SparkSession, root: str) -> DataFrame:
+    """All bills per one-day delay bin from -60 to 179 days, as shares of all bills."""
+    return prof.delay_histogram(Chain(spark, root).raw_payments, -60, 179, of_all=True)
+
+
+DELAY_HISTOGRAM_WIDE_SQL = """
+WITH counts AS (
+  SELECT least(greatest(delay_days, -60), 180) AS bin, count(*) AS payments FROM bill_payments
+  WHERE delay_days IS NOT NULL GROUP BY 1)
+SELECT CAST(i AS INTEGER) AS bin, coalesce(payments, 0) AS payments,
+       100.0 * coalesce(payments, 0) / (SELECT count(*) FROM bill_payments) AS pct
+FROM range(-60, 181) t(i) LEFT JOIN counts ON bin = i"""
+
+
 def payments_per_entity(spark: SparkSession, root: str) -> DataFrame:
     """Bills per payer over all sources, outliers and repeats included."""
     return prof.payments_per_entity(Chain(spark, root).raw_payments)

@@ -7,11 +7,9 @@ not held.
 
 The answer depends only on (payer, due date), so enrichment works on distinct
 (payer, due date) keys: a payer with a tenth of all bills has a few thousand
-distinct due dates. While no owner has many debt records, each key meets its
-owner's debts directly; otherwise the keys and debt events are put on a
-sorted timeline and no key is paired with a debt, so an owner with a third of
-all debt records costs a share of balanced ranges, not the product of its keys
-and its debts. The per-key summary is joined back to the bills on (payer, due
+distinct due dates. The keys and debt events are put on a sorted timeline and no
+key is paired with a debt, so an owner with a third of all debt records costs a
+share of balanced ranges, not the product of its keys and its debts. The per-key summary is joined back to the bills on (payer, due
 date).
 """
 
@@ -20,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import count_if, sum_if_or_null
 from payrisk.plans.ids import range_blocks
 from payrisk.plans.materialize import materialize
 from payrisk.schemas import DAYS_TO_DEBT, DEBT_STATUSES, ENT, days_to_debt_col
@@ -116,7 +113,10 @@ def situation_by_timeline(keys: DataFrame, debts: DataFrame,
     tagged = tagged.join(F.broadcast(edges_of), _BLK)
     parts = _parts()
     own = Window.partitionBy(_BLK, _OWNER).orderBy(_SEQ)
-    after = own.rowsBetween(1, Window.unboundedFollowing)
+    # Read backwards, "after" is a running frame: one step a row, where a frame that
+    # ends at the last row would be computed anew for each.
+    back = Window.partitionBy(_BLK, _OWNER).orderBy(F.desc(_SEQ))
+    after = back.rowsBetween(Window.unboundedPreceding, -1)
     before = own.rowsBetween(Window.unboundedPreceding, -1)
     whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = []
@@ -130,11 +130,12 @@ def situation_by_timeline(keys: DataFrame, debts: DataFrame,
               .where((F.col(_KIND) == _KEY) | F.col("__edge")), "debt-timeline")
     # Owners cut by a range edge: what their other ranges hold, before and after.
     edges = local.where(F.col("__edge")).dropDuplicates([_BLK, _OWNER])
-    across = Window.partitionBy(_OWNER).orderBy(_BLK)
+    earlier = Window.partitionBy(_OWNER).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(_OWNER).orderBy(F.desc(_BLK)) \
+                  .rowsBetween(Window.unboundedPreceding, -1)
     carry = edges.select(_BLK, _OWNER, *[
         _AGG[how](F.col(f"__all_{name}")).over(
-            across.rowsBetween(Window.unboundedPreceding, -1) if name.startswith("held")
-            else across.rowsBetween(1, Window.unboundedFollowing)).alias(f"__out_{name}")
+            earlier if name.startswith("held") else later).alias(f"__out_{name}")
         for name, (_, how) in parts.items()])
     # The carry table has at most two rows per range.
     joined = local.where(F.col(_KIND) == _KEY).join(F.broadcast(carry), [_BLK, _OWNER], "left")
@@ -169,53 +170,14 @@ def _with_other_statuses(out: DataFrame, keys: DataFrame, debts: DataFrame) -> D
                .drop("__other"))
 
 
-def situation_by_pairs(keys: DataFrame, debts: DataFrame) -> DataFrame:
-    """Debt summary per key by meeting each key with every debt of its owner.
-
-    Linear only while no owner has many debts: see ``debt_situation``.
-    """
-    due = F.col("due_date")
-    later = F.col("valid_from") > due
-    days = F.datediff(F.col("valid_from"), due)
-    aggs = [
-        F.max(F.when(_held(due), F.col("credit_status"))).alias("prior_credit_status_max"),
-        F.max(F.when(later, F.col("credit_status"))).alias("later_credit_status_max"),
-        sum_if_or_null(later).alias("later_debts_count"),
-    ] + [
-        F.min(F.when(later & (F.col("credit_status") == k), days)).alias(days_to_debt_col(k))
-        for k in DEBT_STATUSES
-    ]
-    return (keys.join(_debt_side(debts), F.col(ENT) == F.col("__owner"), "left")
-                .groupBy(ENT, "due_date").agg(*aggs))
-
-
-# Most debts one owner may have for the pairwise plan: each key then meets at
-# most this many debts, so the pairs stay within a constant factor of the keys
-# (an owner with many bills is split by adaptive execution's skew handling).
-PAIRS_MAX_DEBTS_PER_OWNER = 256
-
-
-def debt_situation(keys: DataFrame, debts: DataFrame,
-                   max_debts_per_owner: int = PAIRS_MAX_DEBTS_PER_OWNER) -> DataFrame:
-    """Debt summary per distinct (legal_entity_id, due_date) key.
-
-    The debts per owner, and those with a status outside DEBT_STATUSES, are
-    counted first (one aggregate over the debt table). When no owner has more than ``max_debts_per_owner`` debts the keys
-    meet their owner's debts directly; otherwise the timeline plan runs, whose
-    cost does not depend on how the debts are spread over owners.
-    """
-    other = ~F.col("credit_status").isin(*DEBT_STATUSES)
-    top, others = (debts.groupBy("liability_owner")
-                   .agg(F.count(F.lit(1)).alias("__n"), count_if(other).alias("__other"))
-                   .agg(F.max("__n"), F.sum("__other")).first())
-    if (top or 0) <= max_debts_per_owner:
-        return situation_by_pairs(keys, debts)
-    return situation_by_timeline(keys, debts, other_statuses=bool(others))
+def debt_situation(keys: DataFrame, debts: DataFrame) -> DataFrame:
+    """Debt summary per distinct (legal_entity_id, due_date) key."""
+    others = not debts.where(~F.col("credit_status").isin(*DEBT_STATUSES)).isEmpty()
+    return situation_by_timeline(keys, debts, other_statuses=others)
 
 
-def enrich_payments(payments: DataFrame, debts: DataFrame,
-                    max_debts_per_owner: int = PAIRS_MAX_DEBTS_PER_OWNER) -> DataFrame:
+def enrich_payments(payments: DataFrame, debts: DataFrame) -> DataFrame:
     """Every bill (outliers included) with its debt situation; row count unchanged."""
     keys = payments.select(ENT, "due_date").distinct()
-    summary = debt_situation(keys, debts, max_debts_per_owner)
+    summary = debt_situation(keys, debts)
     return payments.join(summary, [ENT, "due_date"], "left")

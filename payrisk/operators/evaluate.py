@@ -19,13 +19,15 @@ still move a group's counts, so later rounds read a small fraction of them.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import count_if, safe_div
 from payrisk.plans.broadcast import broadcast_if_small
 from payrisk.plans.materialize import materialize
-from payrisk.plans.quantiles import grouped_quantiles_exact
+from payrisk.plans.quantiles import grouped_quantiles_counted
 from payrisk.schemas import (ENT, LABELS, MIN_PAYMENTS_OTHER, MIN_PAYMENTS_SLOPE, PREDICTORS,
                              SLOPE_PREDICTORS, SRC)
 
@@ -93,7 +95,7 @@ def predictor_stats(eligible: DataFrame, exact_median: bool = True,
         *([] if exact_median else
           [F.percentile_approx("score", 0.5, accuracy).alias("score_median")]))
     if exact_median:
-        med = grouped_quantiles_exact(eligible, [SRC, "predictor"], "score", {"score_median": 0.5})
+        med = grouped_quantiles_counted(eligible, [SRC, "predictor"], "score", {"score_median": 0.5})
         base = base.join(med, [SRC, "predictor"], "left")
     return base.select(SRC, "predictor", "score_count", "score_min", "score_max", "score_mean",
                        "score_median", "score_stddev")
@@ -277,7 +279,7 @@ def threshold_metrics(scored: DataFrame, groups: DataFrame, rates: DataFrame,
 # ---------------------------------------------------------------- best threshold
 
 def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric: str = "f1",
-                min_precision: float = 0.001, max_rounds: int = 60) -> DataFrame:
+                min_precision: float = 0.001) -> DataFrame:
     """Best metric value and its threshold per group by the refining grid search.
 
     Each round evaluates lo + i*step, i = 0..100, step = (hi - lo)/100, and
@@ -297,7 +299,7 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
              .withColumn("best_threshold", F.lit(None).cast("double")))
     state = materialize(state, "search")
     pool = scored.select(*GROUP, "score", "y")
-    for round_no in range(max_rounds):
+    for round_no in count():  # every round divides the steps by their number
         active = state.where(~F.col("done")).select(*GROUP, "lo", "hi")
         groups = active.count()
         if groups == 0:

@@ -29,19 +29,11 @@ SCALING_COLUMNS = ["delay_mean", "delay_stddev", "amount_median", "amount_iqr",
                    "amount_null_share"]
 
 
-# Most distinct amounts a source may have for Spark's exact ``percentile``,
-# whose state holds one counter per distinct amount of a group in one task.
-PERCENTILE_MAX_DISTINCT = 1_000_000
-
-
-def scaling_params(grouped: DataFrame, exact: bool = True, accuracy: int = 10000,
-                   max_distinct: int = PERCENTILE_MAX_DISTINCT) -> DataFrame:
+def scaling_params(grouped: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per-source scaling constants over usable bills (repeats included).
 
-    Exact quantiles interpolate linearly between ranks. The distinct amounts
-    per source are estimated first: up to ``max_distinct`` Spark's
-    ``percentile`` keeps them in one task; above it they come from the counts
-    of each distinct (source, amount) placed in balanced ranges, so no
+    Exact quantiles interpolate linearly between ranks. They come from the
+    counts of each distinct (source, amount) placed in balanced ranges, so no
     source's amounts are gathered in one task however large it is.
     ``exact=False`` uses a bounded-memory sketch instead. Both give the 0.25
     and 0.75 quantiles too (amount_q1, amount_q3).
@@ -54,16 +46,7 @@ def scaling_params(grouped: DataFrame, exact: bool = True, accuracy: int = 10000
         safe_div(F.count(F.when(amount.isNull(), F.lit(1))), F.count(F.lit(1)))
         .alias("amount_null_share"),
     ]
-    widest = 0
     if exact:
-        widest = (grouped.groupBy(SRC).agg(F.approx_count_distinct(amount).alias("__d"))
-                  .agg(F.max("__d")).first()[0]) or 0
-    if exact and widest <= max_distinct:
-        qs = F.percentile(amount.cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        df = grouped.groupBy(SRC).agg(*moments, qs.alias("__q")).select(
-            "*", F.col("__q")[0].alias("amount_q1"), F.col("__q")[1].alias("amount_median"),
-            F.col("__q")[2].alias("amount_q3"))
-    elif exact:
         df = grouped.groupBy(SRC).agg(*moments).join(
             grouped_quantiles_counted(grouped, [SRC], "invoiced_amount",
                                       {"amount_q1": 0.25, "amount_median": 0.5,

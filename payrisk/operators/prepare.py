@@ -60,6 +60,16 @@ def prepare_payments(raw: DataFrame, id_offset: int = 0) -> DataFrame:
             .select(PREPARED_PAYMENT_COLUMNS))
 
 
+def unnumbered_payments(raw: DataFrame) -> DataFrame:
+    """Like ``prepare_payments``, for summaries that need no numbers: ``pd_id``
+    holds the sort key that numbering would follow, so nothing is sorted."""
+    key = F.struct(*[c for name in PAYMENT_ORDER
+                     for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))])
+    return (require_not_null(raw, PAYMENTS_RAW, "bill_payments").withColumn("pd_id", key)
+            .transform(add_age).transform(flag_outliers).transform(clean_amounts)
+            .select(PREPARED_PAYMENT_COLUMNS))
+
+
 def prepare_debts(raw: DataFrame) -> DataFrame:
     """Validated, numbered debt records; every row kept unchanged."""
     return assign_debt_ids(require_not_null(raw, DEBTS_RAW, "debt_records")) \

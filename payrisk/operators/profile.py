@@ -153,8 +153,12 @@ def dataset_overview(bills: DataFrame) -> DataFrame:
         .alias("with_amount_pct"))
 
 
-def delay_histogram(bills: DataFrame, lo: int = -33, hi: int = 30) -> DataFrame:
-    """Bills per one-day delay bin lo..hi+1 with catch-all end bins; empty bins shown."""
+def delay_histogram(bills: DataFrame, lo: int = -33, hi: int = 30,
+                    of_all: bool = False) -> DataFrame:
+    """Bills per one-day delay bin lo..hi+1 with catch-all end bins; empty bins shown.
+
+    Shares are of the bills with a delay, or of all bills with ``of_all``.
+    """
     spark = bills.sparkSession
     delays = bills.where(F.col("delay_days").isNotNull())
     binned = delays.select(F.least(F.greatest(F.col("delay_days"), F.lit(lo)), F.lit(hi + 1))
@@ -162,7 +166,7 @@ def delay_histogram(bills: DataFrame, lo: int = -33, hi: int = 30) -> DataFrame:
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("payments"))
     axis = spark.range(lo, hi + 2).select(F.col("id").cast("int").alias("bin"))
     # The axis has hi - lo + 2 rows, so one window over it is cheap.
-    total = F.sum("payments").over(Window.partitionBy())
+    total = F.lit(bills.count()) if of_all else F.sum("payments").over(Window.partitionBy())
     return (axis.join(counts, "bin", "left")
                 .withColumn("payments", F.coalesce("payments", F.lit(0)).cast("long"))
                 .withColumn("pct", F.lit(100.0) * safe_div(F.col("payments"), total))

@@ -9,14 +9,28 @@ recomputing the lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.session import new_work_dir
 
+_made: list[str] = []
+
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back."""
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    _made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def discard_work(spark: SparkSession) -> None:
+    """Delete the tables that ``materialize`` has written in this process.
+
+    Call it once a job's result is stored: results that have not been written
+    yet may still read them.
+    """
+    while _made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -28,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stage_complete(spark: SparkSession, path: str) -> bool:
     """True when a stage was written to the end (Spark left its success marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -40,7 +45,8 @@ def write_stage(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     parts = list(partition_by or [])
     if parts == [SRC]:
         df = clustered_by_source(df)
-    writer = df.write.mode("overwrite")
+    # Static: sources that have left the input must not survive from an earlier run.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
@@ -92,8 +98,8 @@ def scan_sources(spark: SparkSession, path: str, sources: list[int] | None = Non
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a headed CSV export (one folder of part files); text keeps its
-    leading and trailing blanks."""
-    (df.write.mode("overwrite").option("header", True)
+    outer blanks, quotes and line breaks."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 

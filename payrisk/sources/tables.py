@@ -1,8 +1,8 @@
 """Readers for the raw inputs: Parquet tables or headed CSV files.
 
-Columns are matched by name and cast to the fixed schema. Under ANSI mode a
-value that does not fit its type (text in a number column, an out-of-range
-number) fails the job instead of turning into a silent null. Ingestion also
+Columns are matched by name and cast to the fixed schema. A value that a cast
+would change or lose (text in a number column, a fraction in a whole number, an
+out-of-range number) fails the job, in ANSI mode or not. Ingestion also
 fails the job when a column the schema declares never-null holds a null.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from payrisk.schemas import CODENAMES, DEBTS_RAW, PAYMENTS_RAW
 
-# Tokens that CSV exports use for a missing value.
+# Tokens that CSV exports use for a missing number or date.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 
@@ -23,6 +23,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Casts that keep every value.
+_WIDENING = {("byte", "int"), ("short", "int"), ("byte", "bigint"), ("short", "bigint"),
+             ("int", "bigint"), ("tinyint", "int"), ("smallint", "int"), ("tinyint", "bigint"),
+             ("smallint", "bigint"), ("void", "int"), ("void", "string")}
+
+
+def _fitting(field: T.StructField, source: T.DataType, table: str) -> Column:
+    """The column in the field's type; the job fails on a value that does not fit it."""
+    col, target = F.col(field.name), field.dataType
+    if source == target or (source.simpleString(), target.simpleString()) in _WIDENING:
+        return col.cast(target)
+    value = col.try_cast(target)
+    lost = value.isNull()
+    if not isinstance(source, T.StringType):
+        lost = lost | (value.try_cast(source) != col)
+    message = F.concat(F.lit(f"{table}.{field.name} does not fit {target.simpleString()}: "),
+                       col.cast("string"))
+    return F.when(col.isNotNull() & lost, F.raise_error(message).cast(target)).otherwise(value)
+
+
 def apply_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """Select the schema's columns by name and cast them to the schema's types.
 
@@ -33,7 +53,8 @@ def apply_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table} lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([_fitting(f, df.schema[f.name].dataType, table).alias(f.name)
+                      for f in schema.fields])
 
 
 def _required(col: Column, field: T.StructField, table: str) -> Column:
@@ -78,14 +99,17 @@ def read_source_codenames(spark: SparkSession, root: str) -> DataFrame:
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
     # Read every column as text by header name, map the null tokens, then cast
     # by name: Spark would otherwise apply a CSV schema by position.
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+                .option("multiLine", True).option("escape", '"').csv(path))
     cols = []
     for field in schema.fields:
         if field.name not in raw.columns:
             raise ValueError(f"{table} CSV lacks column {field.name}")
-        text = F.trim(F.col(field.name)) if not isinstance(field.dataType, T.StringType) \
-            else F.col(field.name)
-        nulled = F.when(text.isin(*CSV_NULL_TOKENS), F.lit(None)).otherwise(text)
+        text = F.col(field.name)
+        if isinstance(field.dataType, T.StringType):
+            nulled = F.when(text != "", text)
+        else:
+            nulled = F.when(~F.trim(text).isin(*CSV_NULL_TOKENS), F.trim(text))
         cols.append(nulled.alias(field.name))
     return apply_schema(raw.select(cols), schema, table)
 

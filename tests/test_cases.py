@@ -98,12 +98,10 @@ DAY_100_CASES = [
 ]
 
 
-@pytest.mark.parametrize("pairwise", [True, False])
 @pytest.mark.parametrize("debts, expected", DAY_100_CASES)
-def test_debt_situation_for_day_100(spark, debts, expected, pairwise):
+def test_debt_situation_for_day_100(spark, debts, expected):
     c = chain_for(spark, simple_bills([100]), [(7, s, f, t) for s, f, t in debts])
-    # A bound of 0 debts per owner forces the timeline plan.
-    r = enrich_payments(c.payments, c.debts, 10 ** 6 if pairwise else 0).first()
+    r = enrich_payments(c.payments, c.debts).first()
     days = [r[f"later_credit_status_{k}_min_days_to_valid_from"] for k in (1, 2, 3, 4)]
     assert (r["prior_credit_status_max"], r["later_credit_status_max"],
             r["later_debts_count"], days) == expected

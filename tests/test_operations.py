@@ -20,7 +20,7 @@ from payrisk.jobs import runs
 from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.operators import evaluate as ev
 from payrisk.operators import sampling
-from payrisk.operators.debts import situation_by_pairs, situation_by_timeline
+from payrisk.operators.debts import situation_by_timeline
 from payrisk.operators.features import STORY_COLUMNS
 from payrisk.plans.quantiles import grouped_quantiles_counted
 from payrisk.schemas import DEBTS_RAW, ENT, PAYMENTS_RAW, SRC
@@ -110,7 +110,6 @@ def test_hot_owner_debt_situation_matches_brute_force(spark, ranges):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     expected = [(o, due, *brute_force_situation(due, debts[o])) for o, due in keys]
     assert_same_rows(by_timeline, expected)
-    assert_same_rows(situation_by_pairs(key_df, debt_df).collect(), expected)
 
 
 def _quantile(values, p):
