@@ -109,7 +109,7 @@ def main_text(page: str | None) -> str:
     surge = 1 if inside else SURGE
     texts = [text if within or not inside else "" for text, within in lines]
     lengths = [len(text) for text in texts]
-    kept: list[str] = []
+    stretches: list[tuple[int, list[str]]] = []
     start = 0
     while start < len(texts):
         if not lengths[start]:
@@ -118,10 +118,11 @@ def main_text(page: str | None) -> str:
         dive, peak = start, 0
         while window := sum(lengths[dive:dive + WINDOW]):
             peak, dive = max(peak, window), dive + 1
-        if peak >= surge:
-            kept.extend(text for text in texts[start:dive] if text)
+        stretches.append((peak, [text for text in texts[start:dive] if text]))
         start = dive
-    return "\n".join(kept)
+    # A page of short lines only has its largest stretch as its text.
+    surge = min(surge, max((peak for peak, _ in stretches), default=0))
+    return "\n".join(text for peak, stretch in stretches if peak >= surge for text in stretch)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:
