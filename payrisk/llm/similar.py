@@ -184,11 +184,14 @@ def _join_blocks(percent: int):
         key, ids, sets, a, b = None, [], [], [], []
 
         def close() -> None:
+            smallest: dict[int, int] = {}
             roots = link_sets(sets, percent) if len(sets) > 1 else []
             for doc_id, root in zip(ids, roots):
-                if ids[root] != doc_id:
+                smallest[root] = min(doc_id, smallest.get(root, doc_id))
+            for doc_id, root in zip(ids, roots):
+                if smallest[root] != doc_id:
                     a.append(doc_id)
-                    b.append(ids[root])
+                    b.append(smallest[root])
 
         for batch in batches:
             for *now, doc_id, tokens in zip(*(column.to_pylist() for column in batch.columns)):
