@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[4]")
                .appName("payrisk-tests")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.sql.shuffle.partitions", "4")
                .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(checkpoints))
