@@ -33,7 +33,7 @@ from payrisk.llm.common import table
 from payrisk.llm.shingles import BASE, INVERSE, mixed, powers
 
 #: Bytes of the strings that can be marks.
-GRAM = 32
+GRAM = 20
 
 #: Bytes handled together; a place in them takes 20 bits.
 CHUNK = 1 << 20
