@@ -274,8 +274,9 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
 def keep_one_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with all their columns, but one only of each group of near copies."""
     groups = similar_documents(docs, words, percent)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    # The dropped ones are few, so the documents themselves need not be shuffled.
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
