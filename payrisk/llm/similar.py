@@ -5,8 +5,9 @@ threshold, and components of links are the groups of near copies. No two
 documents are compared unless they can link:
 
 1. Documents with equal sets are one from here on.
-2. A set that shares too few shingles with any other cannot link. A fixed
-   quarter of all shingles is enough to tell this for nearly all documents.
+2. A set that shares too few shingles with any other cannot link. A fixed part
+   of all shingles is enough to tell this for nearly all documents, if it is
+   clearly larger than the part in which sets that link may differ.
 3. Among the rest, two sets that link share one of their rarest shingles
    (prefix filter). Documents that do so form blocks.
 4. In each block a prefix tree of the sets, in one global order, is traversed
@@ -29,8 +30,8 @@ from payrisk.llm.components import connected_components
 from payrisk.llm.shingles import shingle_sets
 from payrisk.plans.materialize import materialize
 
-#: One shingle in this many is looked up to find sets that share too little.
-SAMPLE = 4
+#: Shingles looked up to find sets that share too little, for each one in which linked sets may differ.
+LOOKED_UP = 5 / 3
 
 #: Sets that one task joins; larger blocks are cut into parts, and every two parts joined.
 BLOCK_SETS = 4096
@@ -55,13 +56,15 @@ def _sizes(words: int):
     return sizes
 
 
-def _sampled(words: int):
+def _sampled(words: int, percent: int):
     """(text) rows to (token, sig): the looked-up part of each set."""
+    share = round(LOOKED_UP * (100 - percent) * 10)    # in thousandths
+
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tokens, sigs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for whole in shingle_sets(batch.column(0).to_pylist(), words):
-                part = whole[whole % np.uint64(SAMPLE) == 0]
+                part = whole[whole % np.uint64(1000) < share]
                 tokens.append(part)
                 sigs.append(np.full(len(part), _signature(whole)))
             yield _batch("token sig", np.concatenate(tokens).view(np.int64), np.concatenate(sigs))
@@ -242,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sizes = materialize(texts.mapInArrow(_sizes(words), "doc_id long, n long, sig long"), "shingle-sizes")
     distinct = sizes.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
-    lone = (texts.select("text").mapInArrow(_sampled(words), "token long, sig long")
+    lone = (texts.select("text").mapInArrow(_sampled(words, percent), "token long, sig long")
                  .groupBy("token").agg(F.min("sig").alias("sig"), F.max("sig").alias("other"))
                  .where("sig = other").groupBy("sig").agg(F.count(F.lit(1)).alias("lone")))
     linkable = (distinct.join(lone, "sig", "left")
