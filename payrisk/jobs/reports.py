@@ -67,9 +67,8 @@ def f1_leaderboard(spark: SparkSession, root: str, k: int = 50, min_stories: int
     return rep.f1_leaderboard(_scores(chain), ev.story_stats(chain.stories), k, min_stories)
 
 
-def best_threshold_summary(spark: SparkSession, root: str) -> DataFrame:
+def best_thresholds(chain: Chain) -> DataFrame:
     """AUC, best F1 and the metrics at the best-F1 threshold, for four hypotheses."""
-    chain = Chain(spark, root)
     best = chain.f1_best.where((F.col("label") == ANY) & F.col("predictor").isin(*FOUR))
     at = ev.metrics_at(chain.scored, best.withColumnRenamed("f1_best_threshold", "threshold"),
                        chain.rates)
@@ -79,9 +78,8 @@ def best_threshold_summary(spark: SparkSession, root: str) -> DataFrame:
                     "precision", "accuracy"))
 
 
-def hypothesis_curves(spark: SparkSession, root: str, steps: int = 200) -> DataFrame:
+def fine_curves(chain: Chain, steps: int = 200) -> DataFrame:
     """Fine ROC and F1 curves of four hypotheses with the best-F1 point marked."""
-    chain = Chain(spark, root)
     bounds = chain.bounds.where((F.col("label") == ANY) & F.col("predictor").isin(*FOUR))
     scored = chain.scored.where((F.col("label") == ANY) & F.col("predictor").isin(*FOUR))
     curve = ev.with_metrics(ev.confusion_sweep(scored, bounds, steps))
@@ -92,6 +90,16 @@ def hypothesis_curves(spark: SparkSession, root: str, steps: int = 200) -> DataF
         SRC, "predictor", "step", "threshold", "fpr", "recall", "f1", "best_threshold", "best_f1")
 
 
+def best_threshold_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: how four hypotheses perform at their best threshold."""
+    return best_thresholds(Chain(spark, root))
+
+
+def hypothesis_curves(spark: SparkSession, root: str, steps: int = 200) -> DataFrame:
+    """Per source: the points of four hypotheses' ROC and F1 curves, for plotting."""
+    return fine_curves(Chain(spark, root), steps)
+
+
 def longest_story_sources(spark: SparkSession, root: str) -> DataFrame:
     """Sources by mean bills per story, longest first."""
     return rep.longest_story_sources(ev.story_stats(Chain(spark, root).stories))
