@@ -9,8 +9,8 @@ The answer depends only on (payer, due date), so enrichment works on distinct
 (payer, due date) keys: a payer with a tenth of all bills has a few thousand
 distinct due dates. The keys and debt events are put on a sorted timeline and no
 key is paired with a debt, so an owner with a third of all debt records costs a
-share of balanced ranges, not the product of its keys and its debts. The per-key summary is joined back to the bills on (payer, due
-date).
+share of balanced ranges, not the product of its keys and its debts. The per-key
+summary is joined back to the bills on (payer, due date).
 """
 
 from __future__ import annotations
@@ -26,11 +26,6 @@ ENRICHMENT_COLUMNS = ["prior_credit_status_max", "later_credit_status_max", "lat
                       *DAYS_TO_DEBT]
 
 
-def _debt_side(debts: DataFrame) -> DataFrame:
-    return debts.select(F.col("liability_owner").alias("__owner"), "credit_status",
-                        "valid_from", "valid_to")
-
-
 def payment_debt_pairs(payments: DataFrame, debts: DataFrame) -> DataFrame:
     """Every bill with every debt record of its payer; bills without debts once,
     with null debt columns. Hot payers are split by AQE's skew-join handling."""
@@ -41,10 +36,6 @@ def payment_debt_pairs(payments: DataFrame, debts: DataFrame) -> DataFrame:
             .select("pd_id", "debt_id", "credit_status", "valid_from", "valid_to"))
 
 
-def _held(due: Column) -> Column:
-    return (F.col("valid_from") < due) & (due < F.col("valid_to"))
-
-
 # Event kinds, in the order they take on the same owner and date: a debt's end
 # (held debts ending on the due date are no longer held), its start as a later
 # debt (a debt starting on the due date is not later), the key itself, its
@@ -156,14 +147,20 @@ def situation_by_timeline(keys: DataFrame, debts: DataFrame,
 def _with_other_statuses(out: DataFrame, keys: DataFrame, debts: DataFrame) -> DataFrame:
     """Raise the held status by debts whose status lies outside DEBT_STATUSES.
 
-    Such records do not occur in well-formed data; they are paired with their
-    owner's keys directly (an empty side is dropped by adaptive execution).
+    Each (owner, status) pair of such debts gets a timeline of its own, with the
+    owner's keys on it, so no key is paired with a debt here either.
     """
-    other = _debt_side(debts).where(~F.col("credit_status").isin(*DEBT_STATUSES))
-    due = F.col("due_date")
-    held = (keys.join(other, F.col(ENT) == F.col("__owner"))
-                .groupBy(ENT, "due_date")
-                .agg(F.max(F.when(_held(due), F.col("credit_status"))).alias("__other")))
+    owner = F.struct(F.col("liability_owner").alias("id"), F.col("credit_status").alias("status"))
+    other = debts.where(~F.col("credit_status").isin(*DEBT_STATUSES)).select(
+        owner.alias("liability_owner"), F.lit(DEBT_STATUSES[0]).alias("credit_status"),
+        "valid_from", "valid_to", F.xxhash64(*debts.columns).alias("debt_id"))
+    asked = (other.select(F.col("liability_owner").alias("__pair")).distinct()
+             .join(keys, F.col("__pair.id") == F.col(ENT))
+             .select(F.col("__pair").alias(ENT), "due_date"))
+    held = (situation_by_timeline(asked, other, other_statuses=False)
+            .where(F.col("prior_credit_status_max").isNotNull())
+            .groupBy(F.col(ENT)["id"].alias(ENT), "due_date")
+            .agg(F.max(F.col(ENT)["status"]).alias("__other")))
     return (out.join(held, [ENT, "due_date"], "left")
                .withColumn("prior_credit_status_max",
                            F.greatest("prior_credit_status_max", "__other"))

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+_kept: list[DataFrame] = []
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when df has at most ``max_rows`` rows, else df itself.
 
@@ -21,5 +24,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     it do not compute it twice.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _kept.append(kept)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
+
+
+def release_kept() -> None:
+    """Free the tables that ``broadcast_if_small`` has kept in this process."""
+    while _kept:
+        _kept.pop().unpersist()

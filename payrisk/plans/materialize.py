@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.plans.broadcast import release_kept
 from payrisk.session import new_work_dir
 
 _made: list[str] = []
@@ -26,11 +27,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def discard_work(spark: SparkSession) -> None:
-    """Delete the tables that ``materialize`` has written in this process.
+    """Delete the tables that ``materialize`` has written in this process, and free cached ones.
 
     Call it once a job's result is stored: results that have not been written
     yet may still read them.
     """
+    release_kept()
     while _made:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_made.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

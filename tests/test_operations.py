@@ -87,7 +87,7 @@ def test_hot_owner_debt_situation_matches_brute_force(spark, ranges):
     day0 = dt.date(2020, 1, 1)
     # Made-up payers: owner 1 holds most keys and debts, with repeated debt
     # records, debts starting or ending on due dates, open-ended and reversed
-    # validity, and one record with a status outside 1..4.
+    # validity, and records with statuses outside 1..4 that overlap.
     debts = {1: [], 2: [], 3: []}
     for owner, n in ((1, 150), (2, 5), (3, 0)):
         for _ in range(n):
@@ -95,6 +95,11 @@ def test_hot_owner_debt_situation_matches_brute_force(spark, ranges):
             vt = rng.choice([None, vf + dt.timedelta(rng.randrange(-10, 120, 5))])
             debts[owner].append((rng.randint(1, 4), vf, vt))
     debts[1] += [debts[1][0]] * 3 + [(5, day0, day0 + dt.timedelta(30))]
+    for owner, n in ((1, 12), (2, 3)):
+        for _ in range(n):
+            vf = day0 + dt.timedelta(rng.randrange(0, 400, 5))
+            debts[owner].append((rng.choice([-1, 0, 5, 9]), vf,
+                                 rng.choice([None, vf + dt.timedelta(rng.randrange(-10, 90, 5))])))
     keys = [(o, day0 + dt.timedelta(d)) for o, n in ((1, 120), (2, 10), (3, 4))
             for d in sorted(rng.sample(range(-20, 420, 2), n))]
     key_df = spark.createDataFrame(keys, f"{ENT} long, due_date date")
