@@ -131,17 +131,19 @@ def build_model(counted: pd.DataFrame, order: int) -> LanguageModel:
 def learn_languages(docs: DataFrame, docs_per_language: int = 400, order: int = 3) -> LanguageModel | None:
     """Learn from the text and lang of a sample of ``docs``; None if no row has both.
 
-    About ``docs_per_language`` documents of each language are read whole, picked
-    by a hash of their text; that bounds the model, whatever the table's size.
+    About ``docs_per_language`` different texts of each language are read whole,
+    picked by their hash; that bounds the model, whatever the table's size. A
+    text counts once in a language, however many copies it has.
     """
     known = docs.select("lang", "text").where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in
+             known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items()
                            for x in (lang, min(1.0, docs_per_language / n))])
     drawn = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
-    counted = (known.where(drawn < share[F.col("lang")])
+    counted = (known.where(drawn < share[F.col("lang")]).distinct()
                     .mapInPandas(_count_grams(order), "lang string, gram long, count long")
                     .groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     frame = counted.toPandas()

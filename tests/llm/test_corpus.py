@@ -21,7 +21,7 @@ from payrisk.llm import repeats
 from payrisk.llm.components import connected_components
 from payrisk.llm.exact_dedup import drop_copies, find_copies
 from payrisk.llm.html_text import extract_pages, main_text
-from payrisk.llm.language import UNDETERMINED, identify_languages
+from payrisk.llm.language import UNDETERMINED, identify_languages, learn_languages
 from payrisk.llm.mixing import find_exponent, mix_sources
 from payrisk.llm.nearest import nearest_vectors
 from payrisk.llm.packing import optimal_limits, pack_documents
@@ -166,6 +166,17 @@ def test_languages_of_held_out_documents(odd):
             assert got[doc_id][2] == lang and 0.5 < got[doc_id][3] <= 1
 
 
+def test_languages_are_learned_from_different_texts(spark):
+    def learned(copies):
+        rng = random.Random(6)
+        rows = [(_text(rng, WORDS[i % 3], 20), LANGS[i % 3]) for i in range(60)]
+        return learn_languages(spark.createDataFrame(rows + rows[:3] * copies, "text string, lang string"),
+                               docs_per_language=20)
+    once, often = learned(0), learned(500)
+    assert often.languages == list(LANGS)
+    assert all(np.array_equal(a, b) for a, b in zip(once.grams + once.costs, often.grams + often.costs))
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>A &amp; B</h1><p>First\n  line<br>goes <b>on</b>.<p>Second<!-- <p>no</p> -->
