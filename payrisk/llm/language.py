@@ -29,6 +29,10 @@ CHUNK = 1 << 20
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def _has_letters(text: str | None) -> bool:
+    return text is not None and bool(_LETTER.search(text))
+
+
 def _grams(data: np.ndarray, n: int) -> np.ndarray:
     """Each run of ``n`` bytes as one number, the last byte lowest."""
     grams = np.zeros(max(len(data) - n + 1, 0), dtype=np.uint64)
@@ -94,7 +98,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability if all are equally likely beforehand."""
-        if text is None or not _LETTER.search(text):
+        if not _has_letters(text):
             return UNDETERMINED, 0.0
         bits = self.code_lengths(text)
         likely = np.exp2(np.maximum(bits.min() - bits, -1000))
@@ -177,8 +181,16 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose language can be told."""
+    """The documents, with all their columns, whose language can be told.
+
+    Null texts and those without letters go; all others stay, also if no document
+    has a lang to learn from.
+    """
     model = learn_languages(docs.where(~is_held_out()))
+    if model is None:
+        def lettered(texts: pd.Series) -> pd.Series:
+            return texts.map(_has_letters).astype(bool)
+        return docs.where(F.pandas_udf(lettered, "boolean")("text"))
     return docs.where(predicted(model)["lang_pred"] != UNDETERMINED)
 
 

@@ -21,7 +21,7 @@ from payrisk.llm import repeats
 from payrisk.llm.components import connected_components
 from payrisk.llm.exact_dedup import drop_copies, find_copies
 from payrisk.llm.html_text import extract_pages, main_text
-from payrisk.llm.language import UNDETERMINED, identify_languages, learn_languages
+from payrisk.llm.language import UNDETERMINED, identify_languages, keep_identified, learn_languages
 from payrisk.llm.mixing import find_exponent, mix_sources
 from payrisk.llm.nearest import nearest_vectors
 from payrisk.llm.packing import optimal_limits, pack_documents
@@ -177,6 +177,12 @@ def test_languages_are_learned_from_different_texts(spark):
     assert all(np.array_equal(a, b) for a, b in zip(once.grams + once.costs, often.grams + often.costs))
 
 
+def test_documents_without_any_lang_are_kept(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in keep_identified(unlabelled).collect()) == [
+        doc_id for doc_id, text, *_ in ODD if re.search("[A-Za-zü]", text or "")]
+
+
 PAGE = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body>
 <nav><ul><li><a href=/>Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>A &amp; B</h1><p>First\n  line<br>goes <b>on</b>.<p>Second<!-- <p>no</p> -->
