@@ -5,8 +5,9 @@ sides of random planes on which it lies, and keeps the strings sorted. A query
 goes down to the longest prefix it shares with any string of each tree and then
 up again, in all trees at once, taking in ever more vectors until it has enough
 candidates; these are compared exactly. The vectors are indexed in blocks of
-bounded size, one task each, that every query visits, so the share of vectors
-compared, and with it the recall, is the same however large the table is.
+bounded size that every query visits, so the share of vectors compared, and with
+it the recall, is the same however large the table is. The queries come in
+blocks of bounded size too: a task holds one block of each.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ class HashForest:
 
 
 def _search_block(neighbours: int, trees: int, share: float):
-    """Search one block: rows with a query_id are queries, the others the block's vectors."""
+    """Search one block of vectors for one block of queries, the rows with is_query."""
     def search(block: pd.DataFrame) -> pd.DataFrame:
         asks = block["is_query"].to_numpy()
         empty = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
@@ -111,14 +112,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     usable = (F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()
               & ~F.exists("embedding", part) & F.exists("embedding", lambda x: x != 0))
     clean = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(usable)
-    rows = clean(vectors)
-    blocks = -(-rows.count() // block_rows) or 1
-    indexed = rows.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))) \
-                  .withColumn("is_query", F.lit(False))
-    asked = clean(queries).dropDuplicates(["vec_id"]) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))) \
-        .withColumn("is_query", F.lit(True))
-    found = (indexed.unionByName(asked).groupBy("block")
+    rows, asked = clean(vectors), clean(queries).dropDuplicates(["vec_id"])
+    blocks, query_blocks = (-(-df.count() // block_rows) or 1 for df in (rows, asked))
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    indexed = rows.select("*", dealt(blocks).alias("block"), every(query_blocks).alias("query_block"),
+                          F.lit(False).alias("is_query"))
+    asked = asked.select("*", every(blocks).alias("block"), dealt(query_blocks).alias("query_block"),
+                         F.lit(True).alias("is_query"))
+    found = (indexed.unionByName(asked).groupBy("block", "query_block")
                     .applyInPandas(_search_block(neighbours, trees, share),
                                    "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

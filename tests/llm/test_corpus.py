@@ -13,11 +13,12 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payrisk.llm import repeats
+from payrisk.llm import nearest, repeats
 from payrisk.llm.components import connected_components
 from payrisk.llm.exact_dedup import drop_copies, find_copies
 from payrisk.llm.html_text import extract_pages, main_text
@@ -237,6 +238,20 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 5 * 21
 
 
+def test_tasks_get_a_bounded_number_of_queries(spark, monkeypatch):
+    def sizes(*_):
+        return lambda block: pd.DataFrame({"query_id": [0], "vec_id": [0], "score": [float(block["is_query"].sum())]})
+    rng = np.random.default_rng(2)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))],
+                                    "vec_id long, embedding array<double>")
+    whole = nearest_vectors(vectors, vectors, block_rows=1000).collect()
+    parts = nearest_vectors(vectors, vectors, block_rows=100).collect()
+    assert len(whole) == len(parts) == 5 * 600
+    assert len({(r.query_id, r.vec_id) for r in parts}) == len(parts)
+    monkeypatch.setattr(nearest, "_search_block", sizes)
+    assert max(r.score for r in nearest_vectors(vectors, vectors, block_rows=100).collect()) < 200
+
+
 def test_shards_and_cuts(odd):
     rng = random.Random(2)
     for _ in range(200):
