@@ -4,13 +4,14 @@ Line-block distribution: markup is stripped to one line per block, the text
 lengths of neighbouring lines are summed over a sliding window, and the main
 text runs from where the sums surge to where they dive to nothing. Elements
 whose name, class, id or role marks them as page furniture leave empty lines
-behind, which end a stretch of text.
+behind, which end a stretch of text, unless it goes on in the same parent element.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ BLOCKS = set("""address article blockquote body caption center dd details div dl
     figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p pre section summary table tbody td tfoot th
     thead tr ul""".split())
 
+#: Elements that hold blocks of text, or bare text as a block of its own.
+CONTAINERS = set("article center dd details div fieldset main section td th".split())
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Words in class, id or role that mark page furniture.
@@ -53,16 +57,26 @@ def _is_furniture(name: str, attributes: str) -> bool:
         FURNITURE_NAME.search("".join(m.groups(""))) for m in _NAMES.finditer(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, bool]]:
-    """(text, inside an article or main element) of each block; empty where furniture was."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(page: str) -> list[tuple[str, bool, tuple[int, ...]]]:
+    """(text, inside an article or main element, parents) of each block; empty where furniture was.
+
+    The parents are the numbers of the containers that the block may be a part of:
+    that around a paragraph; for bare text its container and the one around that.
+    The page's body holds its header and footer too, so only paragraphs have it.
+    """
+    lines: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
     depth = 0                  # open article and main elements
     skipped, nested = "", 0    # the furniture element being left out
+    around = [("", 0)]         # open containers and their numbers, the body first
+    names = Counter()          # how many of each are open
+    bare = True                # no paragraph or the like is open in the container
+    opened = 0
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, depth > 0))
+            parents = tuple(n for _, n in around[-2:] if n) if bare else (around[-1][1],)
+            lines.append((text, depth > 0, parents))
         parts.clear()
 
     at = 0
@@ -83,7 +97,7 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
         skipped = ""
         if not closes and name not in VOID and _is_furniture(name, attributes):
             end_block()
-            lines.extend([("", depth > 0)] * WINDOW)
+            lines.extend([("", depth > 0, ())] * WINDOW)
             if name in RAW:
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
@@ -93,6 +107,15 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             end_block()
             if name in ("article", "main"):
                 depth = max(0, depth + (-1 if closes else 1))
+            bare = bool(closes) or name in CONTAINERS or name in ("html", "body", "hr")
+            if name in CONTAINERS and not closes:
+                opened += 1
+                around.append((name, opened))
+                names[name] += 1
+            elif names[name]:
+                while (last := around.pop()[0]) != name:
+                    names[last] -= 1
+                names[name] -= 1
         elif name == "br":
             parts.append(" ")
     if not skipped:
@@ -104,12 +127,13 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by line feeds; empty if there is none."""
     lines = page_lines(page or "")
-    inside = any(within and text for text, within in lines)
+    inside = any(within and text for text, within, _ in lines)
     # In an article every stretch belongs to it; elsewhere a stretch has to surge.
     surge = 1 if inside else SURGE
-    texts = [text if within or not inside else "" for text, within in lines]
+    texts = [text if within or not inside else "" for text, within, _ in lines]
     lengths = [len(text) for text in texts]
-    stretches: list[tuple[int, list[str]]] = []
+    stretches: list[tuple[int, int, int]] = []    # peak, first line, end
+    broken: dict[int, int] = {}                   # the first line in each parent that ends a stretch
     start = 0
     while start < len(texts):
         if not lengths[start]:
@@ -118,11 +142,19 @@ def main_text(page: str | None) -> str:
         dive, peak = start, 0
         while window := sum(lengths[dive:dive + WINDOW]):
             peak, dive = max(peak, window), dive + 1
-        stretches.append((peak, [text for text in texts[start:dive] if text]))
+        # Furniture between two blocks of one parent interrupts a text, but does not end it.
+        first, back = start, min((broken[n] for n in lines[start][2] if n in broken), default=start)
+        while stretches and stretches[-1][2] > back:
+            before, first, _ = stretches.pop()
+            peak = max(peak, before)
+        stretches.append((peak, first, dive))
+        for n in lines[dive - 1][2]:
+            broken.setdefault(n, dive - 1)
         start = dive
     # A page of short lines only has its largest stretch as its text.
-    surge = min(surge, max((peak for peak, _ in stretches), default=0))
-    return "\n".join(text for peak, stretch in stretches if peak >= surge for text in stretch)
+    surge = min(surge, max((peak for peak, *_ in stretches), default=0))
+    return "\n".join(text for peak, first, end in stretches if peak >= surge
+                     for text in texts[first:end] if text)
 
 
 def _main_texts(pages: pd.Series) -> pd.Series:

@@ -198,6 +198,19 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "<", "<!--")] == ["", "", "", "<", ""]
 
 
+def test_adverts_do_not_end_a_text():
+    text = "A paragraph that is long enough to mark the surge into a main text, as articles have them."
+    advert = "<div class=ad><p>Buy</p></div>"
+    page = "<body><div>Site</div><nav>a</nav><div>{}</div><footer>f</footer><div>Imprint</div></body>"
+    for inner in (f"<p>{text}</p>{advert}<p>The end.</p>", f"<div>{text}</div>{advert}<div>The end.</div>",
+                  f"<p>{text}</p>{advert}The end.", f"{text}{advert}<ul><li>The end.</ul>"):
+        assert main_text(page.format(inner)) == f"{text}\nThe end."
+    page_of_paragraphs = f"<body>Skip<nav>a</nav><p>{text}</p>{advert}<p>The end.</p><nav>b</nav>Imprint</body>"
+    assert main_text(page_of_paragraphs) == f"{text}\nThe end."
+    inner = f"<p>So it began.</p>{advert}<div><div>Note</div></div>{advert}<p>{text}</p>{advert}<p>The end.</p>"
+    assert main_text(page.format(inner)) == f"So it began.\nNote\n{text}\nThe end."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (1, "u", PAGE, 0), (2, None, None, 0)],
                                   "page_id long, url string, html string, text int")
