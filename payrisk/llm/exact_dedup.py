@@ -117,9 +117,17 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that ``find_copies`` keeps, with all their columns."""
-    kept = text_owners(docs).select(F.col("keep_id").alias("__keep_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__keep_id")), "left_semi")
+    """One document of each text, with all its columns: that with the smallest doc_id.
+
+    Of several rows with this doc_id and text any one stays.
+    """
+    # One key for both steps, so that the documents are dealt out once.
+    key = lambda digest, doc_id: F.concat_ws(" ", digest, F.col(doc_id).cast("long").cast("string"))
+    kept = text_owners(docs).select(key("text_sha256", "keep_id").alias("__key"))
+    return (docs.withColumn("__key", key(F.sha2(normalised(), 256), "doc_id"))
+                .join(kept, "__key", "left_semi")
+                .dropDuplicates(["__key"])
+                .drop("__key"))
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

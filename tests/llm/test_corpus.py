@@ -90,6 +90,14 @@ def test_exact_copies(odd):
     assert sorted(r[0] for r in drop_copies(odd).collect()) == sorted(ids[0] for ids in groups.values())
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (None, "c"), (None, "c"), (None, "a"), (None, None), (3, "d d"),
+            (3, "d  d"), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r.doc_id, " ".join((r.text or "").split())) for r in drop_copies(docs).collect()]
+    assert sorted(got, key=str) == [(1, "a"), (1, "b"), (3, "d d"), (4, ""), (None, "c")]
+
+
 def test_trie_holds_prefixes_and_the_empty_string():
     texts = [b"", b"a", b"ab", b"abc", b"abd", b"b", b"ab", b""]
     trie = PatriciaTrie()
