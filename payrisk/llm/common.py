@@ -17,16 +17,18 @@ def byte_tokens(text: str = "text") -> Column:
 
 
 def with_slots(df: DataFrame, group: str, order: list[str], slot: str = "slot",
-               cells: int = 256) -> DataFrame:
+               cells: int = 256, cell: Column | None = None) -> DataFrame:
     """Number the rows of each ``group`` value 0, 1, 2, ... without gaps.
 
     A group may hold most of the table. Its rows are therefore spread over
     ``cells`` by a hash of ``order``; each cell numbers its own rows, and the
     counts of the cells before it (``cells`` rows a group) give its offset.
     ``df`` is evaluated twice, so it must be deterministic. Rows that tie on
-    ``order`` take neighbouring numbers in any order.
+    ``order`` take neighbouring numbers in any order. To number a group in
+    ``order`` throughout, give each row's ``cell``, rising with ``order``.
     """
-    placed = df.withColumn("__cell", F.pmod(F.xxhash64(*order), F.lit(cells)))
+    hashed = F.pmod(F.xxhash64(*order), F.lit(cells))
+    placed = df.withColumn("__cell", hashed if cell is None else cell)
     before = Window.partitionBy(group).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy(group, "__cell").agg(F.count(F.lit(1)).alias("__n"))
                      .select(F.col(group).alias("__group"), F.col("__cell").alias("__at"),

@@ -10,7 +10,6 @@ length is a sum of looked-up costs. The shortest code names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,11 +25,10 @@ UNDETERMINED = "und"
 #: Bytes of a text that are coded at a time, to bound memory on very long texts.
 CHUNK = 1 << 20
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _has_letters(text: str | None) -> bool:
-    return text is not None and bool(_LETTER.search(text))
+    """Whether a text has a letter; numbers such as a half, or 1 in a circle, are none."""
+    return text is not None and any(map(str.isalpha, text))
 
 
 def _grams(data: np.ndarray, n: int) -> np.ndarray:
@@ -159,7 +157,8 @@ def predicted(model: LanguageModel | None, text: str | Column = "text") -> Colum
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [model.predict(text) if model else (UNDETERMINED, 0.0) for text in texts]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
-    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+    # Not to be evaluated again for a filter on the result.
+    return F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
 
 
 def is_held_out() -> Column:
@@ -181,17 +180,19 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose language can be told.
+    """The documents whose language can be told; a null lang becomes the predicted one.
 
     Null texts and those without letters go; all others stay, also if no document
-    has a lang to learn from.
+    has a lang to learn from (it then stays null). Other columns stay as they are.
     """
     model = learn_languages(docs.where(~is_held_out()))
     if model is None:
         def lettered(texts: pd.Series) -> pd.Series:
             return texts.map(_has_letters).astype(bool)
         return docs.where(F.pandas_udf(lettered, "boolean")("text"))
-    return docs.where(predicted(model)["lang_pred"] != UNDETERMINED)
+    found = F.col("__found.lang_pred")
+    return (docs.withColumn("__found", predicted(model)).where(found != UNDETERMINED)
+                .withColumn("lang", F.coalesce("lang", found)).select(docs.columns))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,39 +42,59 @@ def optimal_limits(histogram: dict[int, int], buckets: int) -> list[int]:
     return limits[::-1]
 
 
+#: Places in a bucket's order, and the cells in which they are numbered.
+_PLACES, _CELLS = 1 << 52, 256
+
+
 def pack_documents(docs: DataFrame, max_tokens: int = 4096, buckets: int = 16,
-                   batch_tokens: int = 65_536, seed: int = 0) -> DataFrame:
+                   batch_tokens: int = 65_536, seed: int = 0, with_text: bool = False) -> DataFrame:
     """One row per sequence: doc_id, start, n_tokens, bucket, padded_to, batch, row.
 
     Tokens are UTF-8 bytes and an end token, so a null or empty text is one
     sequence of one token. A text of over ``max_tokens`` becomes several
     sequences; ``start`` is the first token of each, and nothing is dropped.
     ``batch`` counts from 0 in each bucket and ``row`` from 0 in each batch;
-    rows times ``padded_to`` stay within ``batch_tokens``. Repeated documents
-    are packed as often as they occur. An empty table gives no rows. Other
-    columns are ignored. The driver sees one count for each length.
+    rows times ``padded_to`` stay within ``batch_tokens``. Batches mix documents
+    at random, but copies of a document lie as far apart as a bucket allows, so
+    that none is read twice in a batch where there are enough. ``with_text`` adds
+    the sequence's own bytes as ``text``, without the end token. An empty table
+    gives no rows. Other columns are ignored. The driver sees one count for each
+    length.
     """
     if batch_tokens < max_tokens:
         raise ValueError("batch_tokens must hold at least one sequence of max_tokens")
-    sequences = (docs.select("doc_id", byte_tokens().alias("tokens"))
-                     .select("doc_id", "tokens", F.explode(F.sequence(
-                         F.lit(0).cast("long"), F.col("tokens") - 1,
-                         F.lit(max_tokens).cast("long"))).alias("start"))
-                     .select("doc_id", "start", F.least(F.col("tokens") - F.col("start"),
-                                                        F.lit(max_tokens)).alias("n_tokens")))
-    histogram = {r.n_tokens: r["count"] for r in sequences.groupBy("n_tokens").count().collect()}
+    # 128 bits tell a document's copies from all others.
+    same = F.struct(F.xxhash64("doc_id", "text"), F.xxhash64(F.lit(1), "doc_id", "text"))
+    rows = docs.select("doc_id", "text", byte_tokens().alias("tokens"), same.alias("__same"))
+    copies = rows.groupBy("doc_id", "tokens", "__same").agg(F.count(F.lit(1)).alias("copies"))
+    sequences = (copies.select("*", F.explode(F.sequence(
+                            F.lit(0).cast("long"), F.col("tokens") - 1,
+                            F.lit(max_tokens).cast("long"))).alias("start"))
+                       .withColumn("n_tokens", F.least(F.col("tokens") - F.col("start"), F.lit(max_tokens))))
+    histogram = {r.n_tokens: r.n for r in
+                 sequences.groupBy("n_tokens").agg(F.sum("copies").alias("n")).collect()}
     limits = optimal_limits(histogram, buckets) or [max_tokens]
     bucket = reduce(lambda a, b: a + b, [(F.col("n_tokens") > F.lit(limit)).cast("int")
                                          for limit in limits[:-1]], F.lit(0))
     padded = F.element_at(F.array(*map(F.lit, limits)), F.col("bucket") + 1)
-    placed = with_slots(sequences.withColumn("bucket", bucket)
-                                 .withColumn("__mixed", F.xxhash64("doc_id", "start", F.lit(seed))),
-                        "bucket", ["__mixed", "doc_id", "start"])
-    rows = F.floor(F.lit(batch_tokens) / F.col("padded_to")).cast("long")
-    return (placed.withColumn("padded_to", padded)
-                  .select("doc_id", "start", "n_tokens", "bucket", "padded_to",
-                          F.floor(F.col("slot") / rows).alias("batch"),
-                          F.pmod(F.col("slot"), rows).cast("int").alias("row")))
+    # The copies of a sequence divide the bucket's order evenly, from a random place on.
+    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))
+    place = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(_PLACES)) \
+        + F.floor(F.col("__copy") * (F.lit(float(_PLACES)) / F.col("copies")))
+    placed = with_slots(sequences.withColumn("bucket", bucket).withColumn("__copy", copy)
+                                 .withColumn("__place", F.pmod(place, F.lit(_PLACES))),
+                        "bucket", ["__place", "doc_id", "start"],
+                        cell=F.floor(F.col("__place") / (_PLACES // _CELLS)))
+    per_batch = F.floor(F.lit(batch_tokens) / F.col("padded_to")).cast("long")
+    packed = placed.withColumn("padded_to", padded).select(
+        "__same", "doc_id", "start", "n_tokens", "bucket", "padded_to",
+        F.floor(F.col("slot") / per_batch).alias("batch"),
+        F.pmod(F.col("slot"), per_batch).cast("int").alias("row"))
+    if not with_text:
+        return packed.drop("__same")
+    texts = rows.groupBy("__same").agg(F.first(F.col("text").cast("binary")).alias("text"))
+    piece = F.expr("coalesce(substring(text, cast(start + 1 as int), cast(n_tokens as int)), cast('' as binary))")
+    return packed.join(texts, "__same").withColumn("text", piece).drop("__same")
 
 
 def length_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
