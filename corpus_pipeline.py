@@ -19,7 +19,7 @@ from payrisk.plans.materialize import materialize
 
 
 def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters."""
+    """Name each document's language where it is missing; those without letters go."""
     return keep_identified(docs)
 
 
@@ -39,8 +39,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences and fill training batches with them."""
-    return pack_documents(docs)
+    """Cut the documents into sequences and fill training batches with them.
+
+    Rows carry no order, so packing itself keeps the mix: every batch draws from all
+    documents alike, and the copies of a repeated one lie far apart.
+    """
+    return pack_documents(docs, with_text=True)
 
 
 STAGES = [
