@@ -9,6 +9,7 @@ from payrisk.jobs.chain import Chain
 from payrisk.jobs.common import written
 from payrisk.jobs.stories import STORIES_CTE
 from payrisk.operators import evaluate as ev
+from payrisk.plans.materialize import work_tables
 from payrisk.schemas import PREDICTORS, SLOPE_PREDICTORS, SRC
 
 GROUP = ev.GROUP
@@ -103,9 +104,13 @@ sweep_metrics AS (
   FROM sweep w LEFT JOIN rates r USING (data_source_id, label))"""
 
 
-def eligible_scores(spark: SparkSession, root: str) -> DataFrame:
-    """One row per story and predictor with a usable score, both labels kept."""
-    return Chain(spark, root).eligible
+def eligible_scores(spark: SparkSession, root: str,
+                    min_payments: dict[str, int] | None = None) -> DataFrame:
+    """One row per story and predictor with a usable score, both labels kept.
+
+    ``min_payments`` sets the least story length of chosen predictors.
+    """
+    return ev.eligible_scores(Chain(spark, root).stories, min_payments=min_payments)
 
 
 ELIGIBLE_SCORES_SQL = f"""WITH {ELIGIBLE_CTE}
@@ -173,9 +178,18 @@ SELECT a.data_source_id, a.predictor, a.label, a.tp, a.fn, a.fp, a.tn,
 FROM at_t a LEFT JOIN rates r USING (data_source_id, label)"""
 
 
-def roc_curve(spark: SparkSession, root: str) -> DataFrame:
-    """ROC points (fpr, recall) of every predictor and label over the default grid."""
-    return ev.roc_curve(Chain(spark, root).roc_swept)
+def _bounds(chain: Chain, lo: float | None, hi: float | None) -> DataFrame:
+    """The caller's threshold range, or each group's own where an end is left out."""
+    if lo is None and hi is None:
+        return chain.bounds
+    return ev.group_bounds(chain.stories, chain.predictor_stats, lo, hi)
+
+
+def roc_curve(spark: SparkSession, root: str, lo: float | None = None,
+              hi: float | None = None) -> DataFrame:
+    """ROC points (fpr, recall) of every predictor and label over the default or a given range."""
+    chain = Chain(spark, root)
+    return ev.roc_curve(ev.confusion_sweep(chain.scored, _bounds(chain, lo, hi)))
 
 
 ROC_CURVE_SQL = f"""WITH {ELIGIBLE_CTE}
@@ -223,20 +237,22 @@ KAPPA_CURVE_SQL = f"""
 SELECT data_source_id, predictor, label, step, threshold, kappa FROM ({THRESHOLD_SWEEP_SQL})"""
 
 
-def f1_max(spark: SparkSession, root: str, min_precision: float = 0.001) -> DataFrame:
-    """Best F1 and its threshold per source, predictor and label (refining search)."""
+def f1_max(spark: SparkSession, root: str, min_precision: float = 0.001, lo: float | None = None,
+           hi: float | None = None) -> DataFrame:
+    """Best F1 and its threshold per source, predictor and label (refining search).
+
+    The search starts from the default range or from ``lo`` to ``hi``."""
     chain = Chain(spark, root)
-    if min_precision == 0.001:
-        return chain.f1_best
-    best = ev.refine_best(chain.scored, chain.bounds, chain.rates, "f1", min_precision)
+    best = ev.refine_best(chain.scored, _bounds(chain, lo, hi), chain.rates, "f1", min_precision)
     return best.select(*GROUP, F.col("best_value").alias("f1_best"),
                        F.col("best_threshold").alias("f1_best_threshold"))
 
 
-def kappa_max(spark: SparkSession, root: str, min_precision: float = 0.001) -> DataFrame:
+def kappa_max(spark: SparkSession, root: str, min_precision: float = 0.001, lo: float | None = None,
+              hi: float | None = None) -> DataFrame:
     """Best kappa and its threshold per source, predictor and label (refining search)."""
     chain = Chain(spark, root)
-    best = ev.refine_best(chain.scored, chain.bounds, chain.rates, "kappa", min_precision)
+    best = ev.refine_best(chain.scored, _bounds(chain, lo, hi), chain.rates, "kappa", min_precision)
     return best.select(*GROUP, F.col("best_value").alias("kappa_best"),
                        F.col("best_threshold").alias("kappa_best_threshold"))
 
@@ -290,6 +306,7 @@ def predictor_evaluation(spark: SparkSession, root: str, min_stories: int = 100,
     """For sources with at least ``min_stories`` stories: how well each of the
     eight predictors foretells each label. Stories are checkpointed before the
     evaluation; the report is written and returned as written."""
-    chain = Chain(spark, root)
-    return written(spark, predictor_report(chain, min_stories), "report", path=out_path)
+    with work_tables(spark):
+        report = predictor_report(Chain(spark, root), min_stories)
+        return written(spark, report, "report", path=out_path)
 

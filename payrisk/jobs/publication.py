@@ -108,7 +108,7 @@ def report_publication(spark: SparkSession, root: str, base: str | None = None,
         "source_overview": overview,
         "predictor_report": report,
         "delay_histogram": prof.delay_histogram(chain.raw_payments),
-        "delay_histogram_wide": prof.delay_histogram(chain.raw_payments, -60, 179),
+        "delay_histogram_wide": prof.delay_histogram(chain.raw_payments, -60, 179, of_all=True),
         "typical_payer": prof.typical_payer(overview),
         "source_variability": prof.source_variability(overview),
         "source_risk_rates": prof.source_risk_rates(overview),

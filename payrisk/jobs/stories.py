@@ -9,7 +9,9 @@ from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.jobs.common import GROUPED_CTE, SCALED_CTE, written
 from payrisk.operators import features as feat
 from payrisk.operators import stories as st
+from payrisk.plans.materialize import work_tables
 from payrisk.schemas import ENT, SRC
+from payrisk.session import new_work_dir
 from payrisk.sources.stages import write_by_source
 
 
@@ -45,8 +47,9 @@ SELECT pd_id, data_source_id, legal_entity_id, story_id FROM grouped"""
 
 def grouped_payments(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Usable bills with story, dividing status and days, written by source."""
-    grouped = Chain(spark, root).grouped.select(GROUPED_COLUMNS)
-    return written(spark, grouped, "grouped", partition_by=[SRC], path=out_path)
+    with work_tables(spark):
+        grouped = Chain(spark, root).grouped.select(GROUPED_COLUMNS)
+        return written(spark, grouped, "grouped", partition_by=[SRC], path=out_path)
 
 
 GROUPED_PAYMENTS_SQL = f"""WITH {GROUPED_CTE}
@@ -297,16 +300,12 @@ def story_building(spark: SparkSession, root: str, out_path: str | None = None)
     """Write grouped payments (with scaled values and timeline) and the story
     table, both partitioned by source; return the stories as written."""
     chain = Chain(spark, root)
-    base = out_path or _fresh(spark, "stories")
-    write_by_source(chain.scaled, f"{base}/grouped")
-    write_by_source(chain.stories, f"{base}/stories")
+    base = out_path or new_work_dir(spark, "stories")
+    with work_tables(spark):
+        write_by_source(chain.scaled, f"{base}/grouped")
+        write_by_source(chain.stories, f"{base}/stories")
     return spark.read.parquet(f"{base}/stories").select(feat.STORY_COLUMNS)
 
 
 STORY_BUILDING_SQL = f"""WITH {STORIES_CTE}
 SELECT {", ".join(feat.STORY_COLUMNS)} FROM stories"""
-
-
-def _fresh(spark: SparkSession, name: str) -> str:
-    from payrisk.session import new_work_dir
-    return new_work_dir(spark, name)

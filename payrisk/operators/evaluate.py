@@ -53,24 +53,29 @@ def story_risk_rate(stories: DataFrame, labels: list[str] = LABELS) -> DataFrame
     return rates.unpivot([SRC], labels, "label", "risk_rate")
 
 
-def min_payments_for(predictor: Column) -> Column:
-    return F.when(predictor.isin(*SLOPE_PREDICTORS), F.lit(MIN_PAYMENTS_SLOPE)) \
-            .otherwise(F.lit(MIN_PAYMENTS_OTHER))
+def min_payments_for(predictor: Column, chosen: dict[str, int] | None = None) -> Column:
+    """The least number of payments a story needs for a predictor, ``chosen`` or by default."""
+    least = F.when(predictor.isin(*SLOPE_PREDICTORS), F.lit(MIN_PAYMENTS_SLOPE)) \
+             .otherwise(F.lit(MIN_PAYMENTS_OTHER))
+    for name, payments in (chosen or {}).items():
+        least = F.when(predictor == name, F.lit(payments)).otherwise(least)
+    return least
 
 
 def eligible_scores(stories: DataFrame, predictors: list[str] = PREDICTORS,
-                    labels: list[str] = LABELS) -> DataFrame:
+                    labels: list[str] = LABELS, min_payments: dict[str, int] | None = None) -> DataFrame:
     """One row per story and predictor with a usable score, labels kept.
 
     A score is usable when it is neither null nor NaN and its story has at
-    least three payments for a slope and two for any other predictor.
+    least three payments for a slope and two for any other predictor, or as many
+    as ``min_payments`` asks for the predictor.
     """
     long = stories.select(SRC, "story_id", "payments_count", *labels,
                           *[F.col(p).cast("double").alias(p) for p in predictors]) \
                   .unpivot([SRC, "story_id", "payments_count", *labels], predictors,
                            "predictor", "score")
     return (long.where(F.col("score").isNotNull() & ~F.isnan("score")
-                       & (F.col("payments_count") >= min_payments_for(F.col("predictor"))))
+                       & (F.col("payments_count") >= min_payments_for(F.col("predictor"), min_payments)))
                 .select(SRC, "story_id", "predictor", "score", *labels))
 
 

@@ -29,7 +29,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(kept) if rows <= max_rows else kept
 
 
-def release_kept() -> None:
-    """Free the tables that ``broadcast_if_small`` has kept in this process."""
-    while _kept:
+def kept_tables() -> int:
+    """How many tables ``broadcast_if_small`` keeps in this process."""
+    return len(_kept)
+
+
+def release_kept(all_but: int = 0) -> None:
+    """Free the tables that ``broadcast_if_small`` has kept, but for the first ``all_but``."""
+    while len(_kept) > all_but:
         _kept.pop().unpersist()

@@ -18,7 +18,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.plans.broadcast import release_kept
+from payrisk.plans.broadcast import kept_tables, release_kept
 from payrisk.session import new_work_dir
 
 _made: list[str] = []
@@ -49,15 +49,17 @@ def _delete(spark: SparkSession, paths: list[str]) -> None:
 
 @contextmanager
 def work_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that ``materialize`` writes inside, also after a failure.
+    """Delete the tables that ``materialize`` writes inside, also after a failure, and free cached ones.
 
     Everything that reads them must have been written by then. Jobs in other
     threads keep theirs.
     """
     _lists().append([])
+    before = kept_tables()
     try:
         yield
     finally:
+        release_kept(before)
         _delete(spark, _lists().pop())
 
 

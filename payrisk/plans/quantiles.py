@@ -1,12 +1,9 @@
 """Exact grouped quantiles without holding a group in one task.
 
-``percentile`` keeps a counter per distinct value of a group, which suits
-bounded domains (whole-unit amounts) but not continuous scores, where the
-largest group's state grows with the data. Here every value gets its dense
-position in (group, value) order (range partitioned, so a large group is
-spread over many tasks); a group's start and size locate the ranks that
-bracket each quantile, and only those rows are picked out by a join against a
-table of one row per group and rank.
+``percentile`` keeps a counter per distinct value of a group in one task. Here the
+counted values get their positions in (group, value) order, in balanced ranges, so
+a large group is spread over many tasks; a group's start and size locate the ranks
+that bracket each quantile, and only those rows are picked out.
 
 Interpolation matches Spark's ``percentile``: position (n - 1) * p between the
 two nearest ranks.
@@ -18,26 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.plans.broadcast import broadcast_if_small
-from payrisk.plans.ids import range_blocks, with_dense_ids
+from payrisk.plans.ids import range_blocks
 from payrisk.plans.materialize import materialize
 
 
-def grouped_quantiles_exact(df: DataFrame, keys: list[str], value: str,
-                            probs: dict[str, float], max_side_rows: int = 2_000_000) -> DataFrame:
-    """One row per group with a column per named probability.
-
-    Null values are ignored; a group with no value gets no row.
-    """
-    vals = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    ranked = with_dense_ids(vals, [*keys, "__v"], "__pos")
-    bounds = ranked.groupBy(*keys).agg(F.min("__pos").alias("__start"),
-                                       F.count(F.lit(1)).alias("__n"))
-    needed = _needed_ranks(bounds, keys, probs)
-    side = broadcast_if_small(needed, max_side_rows)
-    picked = ranked.select("__pos", "__v").join(side, "__pos")
-    return _interpolated(picked, keys, list(probs))
-
-
 def _needed_ranks(groups: DataFrame, keys: list[str], probs: dict[str, float],
                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Per group and quantile: the two positions (from ``__start``) that bracket it."""
@@ -78,8 +59,7 @@ def grouped_quantiles_counted(df: DataFrame, keys: list[str], value: str | Colum
     position is its range's offset plus the counts before it in the range. A
     quantile's bracketing positions are looked up in the range that holds them
     and matched to the pair covering them, by (range, group) and a position
-    test, so no group is held in one task. Interpolation as in
-    ``grouped_quantiles_exact``; null values are ignored and a group with no
+    test, so no group is held in one task. Null values are ignored and a group with no
     value gets no row.
     """
     v = F.col(value) if isinstance(value, str) else value

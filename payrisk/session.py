@@ -48,6 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at shared storage visible to all executors")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names; unlike ``checkpoint_dir`` the same in every session."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's stage tables, under the checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/payrisk-{name}-{uuid.uuid4().hex[:12]}"

@@ -8,6 +8,7 @@ refresh can replace one source's partition alone.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,18 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A short name for what lies at ``paths``: it changes when a file is added, removed or rewritten."""
+    files = []
+    for path in paths:
+        fs, hpath = _fs_path(spark, path)
+        found = fs.listFiles(hpath, True)
+        while found.hasNext():
+            status = found.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
@@ -52,17 +65,6 @@ def write_stage(df: DataFrame, path: str, partition_by: Iterable[str] | None = N
     writer.parquet(path)
 
 
-def read_stage(spark: SparkSession, path: str, columns: list[str] | None = None,
-               where=None) -> DataFrame:
-    """Read a stage with an optional column list and row filter (both pushed down)."""
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
 # Row keys that follow the source order, used to cluster rows before a
 # per-source write.
 SOURCE_ORDERED_KEYS = ("pd_id", "story_id")
@@ -83,11 +85,6 @@ def write_by_source(df: DataFrame, path: str) -> None:
     write_stage(df, path, partition_by=[SRC])
 
 
-def stored_sources(spark: SparkSession, path: str) -> DataFrame:
-    """Source ids stored in a per-source stage, found by partition discovery."""
-    return spark.read.parquet(path).select(SRC).distinct()
-
-
 def scan_sources(spark: SparkSession, path: str, sources: list[int] | None = None) -> DataFrame:
     """Read a per-source stage, pruned to the given source ids when provided."""
     df = spark.read.parquet(path)
@@ -102,8 +99,3 @@ def export_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
-
-
-def read_csv_export(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read back a headed CSV export with an explicit schema."""
-    return spark.read.option("header", True).schema(schema).csv(path)
