@@ -37,24 +37,43 @@ CONTAINERS = set("article center dd details div fieldset main section td th".spl
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 #: Words in class, id or role that mark page furniture.
-FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banners?|"
-    r"cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|newsletter|subscribe|signup|login|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side|aside|widget|related|"
-    r"recommended|share|social|comments?|replies|reply|respond|disqus|discussion|footer|header|"
-    r"masthead|topbar|toolbar|search|complementary|contentinfo|copyright)(?:$|[\s_-]|\d)", re.I)
+FURNITURE_WORDS = set("""ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo
+    promos promotion promotions banner banners cookie cookies consent gdpr notice notices alert alerts popup modal
+    overlay newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs pagination pager
+    sidebar side aside widget related recommended share social comment comments replies reply respond disqus footer
+    header masthead topbar toolbar search complementary contentinfo copyright""".split())
+
+#: Words that such names add to those without changing what they mean.
+LAYOUT_WORDS = set("""area articles bar block bottom box buttons container content entry form global group holder
+    icons inner inline item items left links list main mobile module outer page panel placeholder posts primary
+    right row secondary section site slot sticky stories thread top unit wrap wrapper""".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|"
-                  r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+                  # Quotes count after an equals sign only. What is matched is never tried again.
+                  r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|$)", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: What parts the words of a name: signs, digits and a capital after a small letter.
+_WORD_ENDS = re.compile(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])")
+
 #: Lines in a window, and characters in it that mark the surge into a main text.
 WINDOW, SURGE = 3, 80
 
 
+def _names_furniture(names: str) -> bool:
+    """Whether one of a class attribute's names, such as ``cookie-notice-box``, stands for
+    furniture; ``notice-period`` does not, since it is about something else."""
+    for name in names.split():
+        words = [word for word in _WORD_ENDS.split(name) if word]
+        words = {word.lower() for word in words}
+        if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | LAYOUT_WORDS:
+            return True
+    return False
+
+
 def _is_furniture(name: str, attributes: str) -> bool:
     return name in FURNITURE or name not in ("html", "body", "article", "main") and any(
-        FURNITURE_NAME.search("".join(m.groups(""))) for m in _NAMES.finditer(attributes))
+        _names_furniture("".join(m.groups(""))) for m in _NAMES.finditer(attributes))
 
 
 def page_lines(page: str) -> list[tuple[str, bool, tuple[int, ...]]]:
@@ -124,13 +143,20 @@ def page_lines(page: str) -> list[tuple[str, bool, tuple[int, ...]]]:
     return lines
 
 
+def _peak(lengths: list[int]) -> int:
+    """The largest sum of lengths in a window."""
+    return max((sum(lengths[i:i + WINDOW]) for i in range(len(lengths))), default=0)
+
+
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by line feeds; empty if there is none."""
     lines = page_lines(page or "")
-    inside = any(within and text for text, within, _ in lines)
+    # An article element holds the text, unless it is a teaser beside a longer one.
+    marked, other = (_peak([len(text) * (within == inner) for text, within, _ in lines]) for inner in (True, False))
+    inside = marked >= SURGE or marked > 0 and marked >= other
     # In an article every stretch belongs to it; elsewhere a stretch has to surge.
     surge = 1 if inside else SURGE
-    texts = [text if within or not inside else "" for text, within, _ in lines]
+    texts = [text if within == inside else "" for text, within, _ in lines]
     lengths = [len(text) for text in texts]
     stretches: list[tuple[int, int, int]] = []    # peak, first line, end
     broken: dict[int, int] = {}                   # the first line in each parent that ends a stretch

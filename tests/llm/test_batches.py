@@ -8,12 +8,14 @@ from __future__ import annotations
 import random
 import subprocess
 import sys
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from payrisk.llm import shingles
+from payrisk.llm.html_text import main_text
 from payrisk.llm.language import UNDETERMINED, identify_languages, keep_identified
 from payrisk.llm.packing import pack_documents
 
@@ -67,3 +69,27 @@ print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
 """
     extra = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
     assert int(extra.stdout) < 300
+
+
+LONG = "A paragraph that is long enough to mark the surge into a main text, as most articles have them."
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><p title=don't>{LONG}</p><p>Second's one.</p><p>Third.</p></article>",
+     f"{LONG}\nSecond's one.\nThird."),
+    (f"<article><p>{LONG}</p><section class=discussion><p>We discuss.</p></section>"
+     f"<div class='notice-period'>Three months.</div><p class=sideEffects>Headache.</p>"
+     f"<div class='cookie-notice-box'>Accept</div><div id=commentList><p>{LONG}</p></div></article>",
+     f"{LONG}\nWe discuss.\nThree months.\nHeadache."),
+    (f"<article><a href=x>Read more</a></article><div><p>{LONG}</p><p>{LONG}</p></div>", f"{LONG}\n{LONG}"),
+    (f"<nav>Top</nav><article><p>Short.</p></article><div>Side</div>", "Short.")])
+def test_what_belongs_to_an_article(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("broken", ["<p class=\"x' ", "<a href='x", "<p ", "<div class=\"ad\"", "<p a=", "<!-", "</"])
+def test_broken_pages_take_linear_time(broken):
+    page = broken * (1_000_000 // len(broken))
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 2
