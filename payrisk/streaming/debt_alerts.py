@@ -19,8 +19,10 @@ from payrisk.schemas import ENT, SRC
 
 ALERT_COLUMNS = [SRC, ENT, "valid_from", "credit_status", "bills", "due_date_last"]
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The join's state lies on disk, in one store a task instead of four.
+_STATE = {"spark.sql.streaming.stateStore.providerClass":
+          "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+          "spark.sql.streaming.join.stateFormatVersion": "3"}
 
 
 def recent_bills(bills: DataFrame, debts: DataFrame, days: int = 90,
@@ -75,14 +77,16 @@ def run_alert_stream(spark: SparkSession, bills: DataFrame, debts: DataFrame, ba
     def keep(batch: DataFrame, batch_id: int) -> None:
         _counted(batch).write.mode("overwrite").parquet(f"{base}/found/batch={batch_id}")
 
-    before = spark.conf.get(_STORE, None)
-    spark.conf.set(_STORE, _ON_DISK)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         query = (recent_bills(bills, debts, days, lateness).writeStream.foreachBatch(keep)
                  .option("checkpointLocation", f"{base}/checkpoint")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.unset(_STORE) if before is None else spark.conf.set(_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     current_alerts(spark.read.parquet(f"{base}/found")).write.mode("overwrite").parquet(f"{base}/alerts")
     return spark.read.parquet(f"{base}/alerts")
