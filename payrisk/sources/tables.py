@@ -96,11 +96,18 @@ def read_source_codenames(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_table(spark, root, "source_codenames", CODENAMES)
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted text of the CSV files goes on in a new line: some line then has an odd quote."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType, table: str) -> DataFrame:
     # Read every column as text by header name, map the null tokens, then cast
-    # by name: Spark would otherwise apply a CSV schema by position.
+    # by name: Spark would otherwise apply a CSV schema by position. A file is read by
+    # many tasks, unless texts with line breaks forbid to cut it.
     raw = (spark.read.option("header", True).option("inferSchema", False)
-                .option("multiLine", True).option("escape", '"').csv(path))
+                .option("multiLine", _has_line_breaks(spark, path)).option("escape", '"').csv(path))
     cols = []
     for field in schema.fields:
         if field.name not in raw.columns:

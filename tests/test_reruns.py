@@ -91,6 +91,20 @@ def test_csv_keeps_text_as_it_is(spark, tmp_path):
     assert_same_rows(read_payments_csv(spark, str(tmp_path / "csv")).collect(), raw.collect())
 
 
+def test_a_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    bills = [_bill(1, i, 0, industry='a "quoted", text') for i in range(2000)]
+    raw = spark.createDataFrame(_rows(PAYMENTS_RAW, bills), PAYMENTS_RAW).coalesce(1)
+    export_csv(raw, str(tmp_path / "csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = read_payments_csv(spark, str(tmp_path / "csv"))
+        assert read.select(F.spark_partition_id()).distinct().count() > 3
+        assert_same_rows(read.collect(), raw.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_discarded_work_is_gone(spark):
     kept = materialize(spark.range(3))
     path = kept.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
