@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payrisk.schemas import DELAY_MAX, DELAY_MIN
+from payrisk.schemas import DELAY_MAX, DELAY_MIN, HORIZON_MAX, HORIZON_MIN
 
 
 def col_(c: str | Column) -> Column:
@@ -52,6 +52,11 @@ def clean_amount(amount: str | Column) -> Column:
     return F.when(a > 0, a)
 
 
+def risk_horizon() -> Column:
+    """Days within which a debt counts against a story: its duration, within bounds."""
+    return F.least(F.greatest(F.col("story_duration_days"), F.lit(HORIZON_MIN)), F.lit(HORIZON_MAX))
+
+
 def count_if(cond: Column) -> Column:
     """Rows where cond is true (0 when none), as bigint."""
     return F.count(F.when(cond, F.lit(1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,6 +259,11 @@ def kappa_max(spark: SparkSession, root: str, min_precision: float = 0.001, lo:
                        F.col("best_threshold").alias("kappa_best_threshold"))
 
 
+def later_period_test(spark: SparkSession, root: str, split: date = date(2020, 1, 1)) -> DataFrame:
+    """How well the best thresholds of the time before ``split`` foretell debts after it."""
+    return ev.later_period_test(Chain(spark, root).stories, split)
+
+
 def slope_sign_f1(spark: SparkSession, root: str) -> DataFrame:
     """F1 of 'a rising trend foretells debt' per source, slope predictor and label."""
     return Chain(spark, root).slope_sign_f1()

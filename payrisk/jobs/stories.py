@@ -9,6 +9,7 @@ from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.jobs.common import GROUPED_CTE, SCALED_CTE, written
 from payrisk.operators import features as feat
 from payrisk.operators import stories as st
+from payrisk.operators.payer_files import payer_files as nest_payer_files
 from payrisk.plans.materialize import work_tables
 from payrisk.schemas import ENT, SRC
 from payrisk.session import new_work_dir
@@ -52,6 +53,11 @@ def grouped_payments(spark: SparkSession, root: str, out_path: str | None = None
         return written(spark, grouped, "grouped", partition_by=[SRC], path=out_path)
 
 
+def payer_files(spark: SparkSession, root: str, max_bills: int = 10_000) -> DataFrame:
+    """One nested record per payer with all stories and their bills; busy payers have several."""
+    return nest_payer_files(Chain(spark, root).grouped, max_bills)
+
+
 GROUPED_PAYMENTS_SQL = f"""WITH {GROUPED_CTE}
 SELECT {", ".join(GROUPED_COLUMNS)} FROM grouped"""
 

@@ -19,12 +19,13 @@ still move a group's counts, so later rounds read a small fraction of them.
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import count_if, safe_div
+from payrisk.functions.columns import count_if, risk_horizon, safe_div
 from payrisk.plans.broadcast import broadcast_if_small
 from payrisk.plans.materialize import materialize
 from payrisk.plans.quantiles import grouped_quantiles_counted
@@ -34,6 +35,8 @@ from payrisk.schemas import (ENT, LABELS, MIN_PAYMENTS_OTHER, MIN_PAYMENTS_SLOPE
 GROUP = [SRC, "predictor", "label"]
 # Side tables here have one row per (source, predictor, label[, step]).
 SIDE_ROWS = 5_000_000
+# How far a score must be above a threshold when two periods are compared.
+CLEARLY = 1e-9
 
 
 # ---------------------------------------------------------------- story level
@@ -283,7 +286,7 @@ def threshold_metrics(scored: DataFrame, groups: DataFrame, rates: DataFrame,
 
 # ---------------------------------------------------------------- best threshold
 
-def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric: str = "f1",
+def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame | None, metric: str = "f1",
                 min_precision: float = 0.001) -> DataFrame:
     """Best metric value and its threshold per group by the refining grid search.
 
@@ -329,6 +332,32 @@ def refine_best(scored: DataFrame, bounds: DataFrame, rates: DataFrame, metric:
     return state.select(*GROUP, "best_value", "best_threshold")
 
 
+def later_period_test(stories: DataFrame, split: date) -> DataFrame:
+    """Thresholds found on the stories settled by ``split``, measured on those begun since.
+
+    A story is settled once its last due date and its horizon are past; the others that
+    began before ``split`` take no part. A score counts as above a threshold only if it
+    is so by more than ``CLEARLY``, since a tie broken by float noise would not repeat.
+    """
+    settled = F.date_add("due_date_last", risk_horizon()) <= F.lit(split)
+    earlier = materialize(eligible_scores(stories.where(settled)), "earlier-scores")
+    later = materialize(eligible_scores(stories.where(F.col("due_date_first") >= F.lit(split))), "later-scores")
+    stats = earlier.groupBy(SRC, "predictor").agg(
+        F.count(F.lit(1)).alias("earlier_count"), F.avg("score").alias("score_mean"),
+        F.stddev_pop("score").alias("score_stddev"))
+    stats = materialize(stats, "earlier-stats")
+    bounds = group_bounds(earlier, stats).join(stats.select(SRC, "predictor"), [SRC, "predictor"], "left_semi")
+    clearly = lambda scores: labelled(scores).withColumn("score", F.col("score") - CLEARLY)
+    best = refine_best(clearly(earlier), bounds, None, "f1").select(
+        *GROUP, F.col("best_threshold").alias("threshold"), F.col("best_value").alias("earlier_f1"))
+    best = materialize(best, "earlier-thresholds")
+    counts = later.groupBy(SRC, "predictor").agg(F.count(F.lit(1)).alias("later_count"))
+    return (metrics_at(clearly(later), best).join(best.drop("threshold"), GROUP)
+            .join(stats, [SRC, "predictor"]).join(counts, [SRC, "predictor"], "left")
+            .select(*GROUP, "earlier_count", F.coalesce("later_count", F.lit(0)).alias("later_count"),
+                    "threshold", "earlier_f1", "tp", "fn", "fp", "tn", "recall", "precision", "accuracy", "f1"))
+
+
 def narrow_scores(pool: DataFrame, windows: DataFrame, steps: int = 100) -> DataFrame:
     """Shrink the scores of each group still searching to what its later rounds can tell apart.
 
@@ -358,7 +387,7 @@ def narrow_scores(pool: DataFrame, windows: DataFrame, steps: int = 100) -> Data
                 .select(*GROUP, "score", "y", "w"))
 
 
-def metrics_at(scored: DataFrame, thresholds: DataFrame, rates: DataFrame) -> DataFrame:
+def metrics_at(scored: DataFrame, thresholds: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """Confusion matrix and metrics of each group at its own threshold.
 
     ``thresholds``: one row per (src, predictor, label) with ``threshold``;

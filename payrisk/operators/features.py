@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import safe_div
+from payrisk.functions.columns import risk_horizon, safe_div
 from payrisk.plans.broadcast import broadcast_if_small
 from payrisk.plans.quantiles import grouped_quantiles_counted
-from payrisk.schemas import AMOUNT_NULL_SHARE_MAX, ENT, HORIZON_MAX, HORIZON_MIN, SRC
+from payrisk.schemas import AMOUNT_NULL_SHARE_MAX, ENT, SRC
 
 SCALING_COLUMNS = ["delay_mean", "delay_stddev", "amount_median", "amount_iqr",
                    "amount_null_share"]
@@ -136,9 +136,7 @@ def story_table(scaled: DataFrame) -> DataFrame:
         a0s.alias("regression_line_a0_for_severity"),
         r2s.alias("regression_line_rsquare_for_severity"),
     )
-    horizon = F.least(F.greatest(F.col("story_duration_days"), F.lit(HORIZON_MIN)),
-                      F.lit(HORIZON_MAX))
-    near = F.col("later_debts_min_days_to_valid_from") < horizon
+    near = F.col("later_debts_min_days_to_valid_from") < risk_horizon()
     stop = F.col("credit_status_stop")
     tend_d = F.col("regression_line_a1_for_delay") * F.col("__x_max") \
         + F.col("regression_line_a0_for_delay")
