@@ -1,29 +1,31 @@
 """Find documents with equal texts and keep the one with the smallest doc_id.
 
-Every task first merges the copies among its own rows in a Patricia trie, so a
+Every task first merges the copies among its own rows in Patricia tries, so a
 text that a third of all rows share leaves each task once. What is left is
-dealt out by length and content hash and sorted, and the owners' tries take the
-full byte strings. Strings with one length and hash form a subtree of their own:
-Spark's sort brings them together, spilling to disk as it needs, and a subtree
-is written out and dropped as soon as the next one begins.
+dealt out by length and content hash and sorted by text, and tries take the
+full byte strings again: the terminal node of a text holds its owner. Texts come
+in the order in which a trie is traversed. Once a trie is full, all its subtrees
+are therefore complete, and it is written out before the next text begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.common import table
-from payrisk.llm.tries import PatriciaTrie
+from payrisk.llm.tries import NODE_BYTES, PatriciaTrie
 
-#: Bytes of text that one task's trie holds before it is written out.
-TRIE_BYTES = 32 << 20
+#: Bytes that one task's trie takes before it is written out, and bytes of text written at a time.
+TRIE_BYTES, BATCH_BYTES = 32 << 20, 8 << 20
 
-_COPIES = "length long, text_sha256 string, text binary, owner long, copies long"
-_OWNERS = "length long, text_sha256 string, keep_id long, group_size long"
+_COPIES = pa.schema([("length", pa.int64()), ("text_sha256", pa.string()), ("text", pa.binary()),
+                     ("owner", pa.int64()), ("copies", pa.int64())])
+_OWNERS = pa.schema([field for field in _COPIES if field.name != "text"])
 
 
 def normalised(text: str = "text") -> Column:
@@ -31,73 +33,47 @@ def normalised(text: str = "text") -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def _columns(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, hash, text) rows to one row for each distinct text and full trie."""
-    trie, hashes = PatriciaTrie(), {}
-
-    def rows() -> pa.RecordBatch:
-        found = [(len(text), hashes[text], text, owner, count)
-                 for text, owner, count in trie.strings()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(
-                zip(*found), (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.int64()))],
-            ["length", "text_sha256", "text", "owner", "copies"])
-
+def _full_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[PatriciaTrie]:
+    """Tries of (text, owner, copies) rows; rows of one text that follow each other share one."""
+    trie, last = PatriciaTrie(), None
     for batch in batches:
-        for doc_id, digest, text in _columns(batch):
-            trie.add(text, doc_id)
-            hashes[text] = digest
-            if trie.n_bytes > TRIE_BYTES:
-                yield rows()
-                trie, hashes = PatriciaTrie(), {}
-    if hashes:
-        yield rows()
-
-
-def _find_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by length and hash to one row for each distinct text."""
-    trie, subtree, found = PatriciaTrie(), None, []
-
-    def close() -> None:
-        texts = [(owner, count) for _, owner, count in trie.strings()]
-        if len(texts) > 1:
-            raise ValueError(f"different texts share the SHA-256 digest {subtree[1]}")
-        found.extend((*subtree, *text) for text in texts)
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(column, kind) for column, kind in zip(
-                zip(*found), (pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-            ["length", "text_sha256", "keep_id", "group_size"])
-
-    for batch in batches:
-        for length, digest, text, owner, copies in _columns(batch):
-            if subtree != (length, digest):
-                if subtree:
-                    close()
-                trie, subtree = PatriciaTrie(), (length, digest)
-                if len(found) >= 10_000:
-                    yield rows()
-                    found.clear()
+        for text, owner, copies in zip(*(column.to_pylist() for column in batch.columns)):
+            if trie.n_bytes > TRIE_BYTES and text != last:
+                yield trie
+                trie = PatriciaTrie()
             trie.add(text, owner, copies)
-    if subtree:
-        close()
-        yield rows()
+            last = text
+    if last is not None:
+        yield trie
+
+
+def _merged(schema: pa.Schema):
+    """(text, owner, copies) rows to one row, with the columns of ``schema``, for each text in a trie."""
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trie in _full_tries(batches):
+            rows, size = [], 0
+            for text, owner, copies in trie.strings():
+                rows.append({"length": len(text), "text_sha256": sha256(text).hexdigest(), "text": text,
+                             "owner": owner, "copies": copies})
+                size += len(text) + NODE_BYTES
+                if size > BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+    return merged
 
 
 def text_owners(docs: DataFrame) -> DataFrame:
     """One row per distinct text: length, text_sha256, keep_id, group_size."""
-    text = normalised()
-    copies = (docs.select(F.col("doc_id").cast("long"), F.sha2(text, 256).alias("text_sha256"),
-                          text.cast("binary").alias("text"))
-                  .mapInArrow(_merge_copies, _COPIES))
-    return (copies.repartition("length", "text_sha256")
-                  .sortWithinPartitions("length", "text_sha256")
-                  .mapInArrow(_find_owners, _OWNERS))
+    copies = (docs.select(normalised().cast("binary").alias("text"), F.col("doc_id").cast("long"),
+                          F.lit(1).cast("long").alias("copies"))
+                  .mapInArrow(_merged(_COPIES),
+                              "length long, text_sha256 string, text binary, owner long, copies long"))
+    return (copies.repartition("length", "text_sha256").sortWithinPartitions("text")
+                  .select("text", "owner", "copies")
+                  .mapInArrow(_merged(_OWNERS), "length long, text_sha256 string, owner long, copies long")
+                  .withColumnsRenamed({"owner": "keep_id", "copies": "group_size"}))
 
 
 def find_copies(docs: DataFrame) -> DataFrame:

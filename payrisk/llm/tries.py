@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+#: About what a node takes besides its bytes.
+NODE_BYTES = 400
+
 
 def _shared(a: bytes, b: bytes, at: int) -> int:
     """How many bytes ``a`` has in common with ``b`` read from ``at``."""
@@ -31,7 +34,7 @@ class PatriciaTrie:
             child = node[1].get(text[at])
             if child is None:
                 child = node[1][text[at]] = [text[at:], {}, None, 0]
-                self.n_bytes += len(text) - at
+                self.n_bytes += len(text) - at + NODE_BYTES
                 node, at = child, len(text)
                 break
             label = child[0]
@@ -40,6 +43,7 @@ class PatriciaTrie:
                 fork = [label[:same], {label[same]: child}, None, 0]
                 child[0] = label[same:]
                 node[1][text[at]] = child = fork
+                self.n_bytes += NODE_BYTES
             node, at = child, at + len(child[0])
         if node[2] is None or (owner is not None and owner < node[2]):
             node[2] = owner
