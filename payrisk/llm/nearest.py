@@ -104,8 +104,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     neighbour. ``score`` is the cosine in double precision and ties go to the
     smaller vec_id. ``share`` of each block's vectors are compared at least.
     Vectors that are null, zero or hold null or non-finite parts take no part,
-    nor do rows without a vec_id. All vectors need one length. A repeated row
-    can be found as often as it occurs. Empty tables give no rows; other
+    nor do rows without a vec_id. Only vectors of a query's own length can be its
+    neighbours. A repeated row can be found as often as it occurs. Empty tables give no rows; other
     columns are ignored.
     """
     part = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
@@ -120,7 +120,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
                           F.lit(False).alias("is_query"))
     asked = asked.select("*", every(blocks).alias("block"), dealt(query_blocks).alias("query_block"),
                          F.lit(True).alias("is_query"))
-    found = (indexed.unionByName(asked).groupBy("block", "query_block")
+    found = (indexed.unionByName(asked).groupBy("block", "query_block", F.size("embedding"))
                     .applyInPandas(_search_block(neighbours, trees, share),
                                    "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
