@@ -27,9 +27,9 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-#: Suffixes of two labels under which domains are registered, besides the one-label ones.
-TWO_LABEL_SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "net.au", "com.br", "co.jp", "co.in",
-                      "co.kr", "co.nz", "co.za", "com.cn", "com.mx", "com.tr"]
+#: Under a country's suffix, domains of these kinds are registered one label further down (as in co.uk).
+REGISTRY_LABELS = ["ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ltd", "me", "mil", "ne", "net",
+                   "nom", "or", "org", "plc", "sch"]
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,7 +83,7 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
                              F.col("is_bad").cast("long").alias("k")))
     labels = F.split("host", r"\.")
     last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(n)), n), ".")
-    two = last(2).isin(TWO_LABEL_SUFFIXES)
+    two = last(2).rlike(rf"^({'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$")
     hosts = materialize(
         pages.select(url_host().alias("host"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("k"))
              .unionByName(known)
