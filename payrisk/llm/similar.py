@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from struct import unpack
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.common import table
-from payrisk.llm.components import connected_components
 from payrisk.llm.shingles import shingle_sets
+from payrisk.plans.components import connected_components
 from payrisk.plans.materialize import materialize
 
 #: Shingles looked up to find sets that share too little, for each one in which linked sets may differ.
@@ -41,18 +42,19 @@ def _batch(names: str, *columns: np.ndarray | pa.Array | list) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names.split())
 
 
-def _signature(tokens: np.ndarray) -> int:
-    return int.from_bytes(blake2b(tokens.tobytes(), digest_size=8).digest(), "big", signed=True)
+def _signature(tokens: np.ndarray) -> tuple[int, int]:
+    """A hash of the set in two numbers: with billions of sets, one would repeat by chance."""
+    return unpack("qq", blake2b(tokens.tobytes(), digest_size=16).digest())
 
 
 def _sizes(words: int):
-    """(doc_id, text) rows to (doc_id, n, sig): the size of each set and a hash of it."""
+    """(doc_id, text) rows to (doc_id, n, sig, sig_more): the size of each set and a hash of it."""
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(tokens), _signature(tokens))
+            found = [(len(tokens), *_signature(tokens))
                      for tokens in shingle_sets(batch.column(1).to_pylist(), words)]
             if found:
-                yield _batch("doc_id n sig", batch.column(0), *zip(*found))
+                yield _batch("doc_id n sig sig_more", batch.column(0), *zip(*found))
     return sizes
 
 
@@ -66,7 +68,7 @@ def _sampled(words: int, percent: int):
             for whole in shingle_sets(batch.column(0).to_pylist(), words):
                 part = whole[whole % np.uint64(1000) < share]
                 tokens.append(part)
-                sigs.append(np.full(len(part), _signature(whole)))
+                sigs.append(np.full(len(part), _signature(whole)[0]))
             yield _batch("token sig", np.concatenate(tokens).view(np.int64), np.concatenate(sigs))
     return sampled
 
@@ -243,8 +245,11 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     another document has the same shingles. Other columns are ignored.
     """
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    sizes = materialize(texts.mapInArrow(_sizes(words), "doc_id long, n long, sig long"), "shingle-sizes")
-    distinct = sizes.where("n > 0").groupBy("sig").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
+    sizes = materialize(texts.mapInArrow(_sizes(words), "doc_id long, n long, sig long, sig_more long"),
+                        "shingle-sizes")
+    signature = ["sig", "sig_more"]
+    distinct = (sizes.where("n > 0").groupBy(*signature)
+                     .agg(F.min("doc_id").alias("first"), F.first("n").alias("n")))
     lone = (texts.select("text").mapInArrow(_sampled(words, percent), "token long, sig long")
                  .groupBy("token").agg(F.min("sig").alias("sig"), F.max("sig").alias("other"))
                  .where("sig = other").groupBy("sig").agg(F.count(F.lit(1)).alias("lone")))
@@ -267,8 +272,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
                   .mapInArrow(_join_blocks(percent), "a long, b long"))
     groups = connected_components(links)
     found = (distinct.join(groups, F.col("first") == F.col("node"), "left")
-                     .select("sig", F.coalesce("component", "first").alias("component_id")))
-    return (sizes.join(found, "sig", "left")
+                     .select(*signature, F.coalesce("component", "first").alias("component_id")))
+    return (sizes.join(found, signature, "left")
                  .select("doc_id", F.col("n").alias("n_shingles"),
                          F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
                           .alias("component_id")))

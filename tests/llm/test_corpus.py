@@ -14,12 +14,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from payrisk.llm import nearest, repeats
-from payrisk.llm.components import connected_components
+from payrisk.llm import exact_dedup, nearest, repeats
 from payrisk.llm.exact_dedup import drop_copies, find_copies
 from payrisk.llm.html_text import extract_pages, main_text
 from payrisk.llm.language import UNDETERMINED, identify_languages, keep_identified, learn_languages
@@ -30,7 +30,8 @@ from payrisk.llm.repeats import remove_repeats
 from payrisk.llm.sharding import minimax_cuts, shard_documents
 from payrisk.llm.similar import link_sets, similar_documents
 from payrisk.llm.tries import PatriciaTrie
-from payrisk.llm.urls import judge_urls
+from payrisk.llm.urls import host_reputation, judge_urls
+from payrisk.plans.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, mark int"
 WORDS = ("der die und ist nicht", "the and that was with", "les une est dans pour")
@@ -107,6 +108,22 @@ def test_trie_holds_prefixes_and_the_empty_string():
         t: (10 - max(i for i, u in enumerate(texts) if u == t), n) for t, n in Counter(texts).items()}
 
 
+def test_full_tries_are_written_between_texts(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "TRIE_BYTES", 2000)
+    monkeypatch.setattr(exact_dedup, "BATCH_BYTES", 1000)
+    rng = random.Random(3)
+    rows = sorted((rng.choice(["", "x" * 300, "long shared beginning " * 9]).encode() + bytes([rng.randrange(40)]),
+                   i, rng.randint(1, 3)) for i in range(500))
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[i:i + 7])], ["text", "owner", "copies"])
+               for i in range(0, len(rows), 7)]
+    assert len(list(exact_dedup._full_tries(iter(batches)))) > 5
+    got = [tuple(r.values()) for batch in exact_dedup._merged(exact_dedup._COPIES)(iter(batches))
+           for r in batch.to_pylist()]
+    assert sorted(got, key=lambda r: r[2]) == [
+        (len(text), hashlib.sha256(text).hexdigest(), text, min(i for t, i, _ in rows if t == text),
+         sum(n for t, _, n in rows if t == text)) for text in sorted({t for t, *_ in rows})]
+
+
 def _shingles(text, n):
     words = re.findall("[^ \t-\r]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
     return {tuple(words[i:i + n]) for i in range(max(len(words) - n + 1, 1))} if words else set()
@@ -240,6 +257,22 @@ def test_url_rules_and_reputation(spark):
                    7: ("spam.org", "/1", None, "block"), 8: ("good.org", "/1", None, "allow")}
 
 
+def test_domains_below_a_country_suffix_have_their_own_reputation(spark):
+    hosts = [f"{i}.{name}.co.uk" for name in ("spam", "good") for i in range(6)]
+    known = [(f"http://{host}/{page}", "spam" in host) for host in hosts for page in range(5)]
+    pages = spark.createDataFrame([(f"http://new.{name}.co.uk/",) for name in ("spam", "good")], "url string")
+    share = {r.host: r.bad / (r.bad + r.good) for r in host_reputation(
+        pages, spark.createDataFrame(known, "url string, is_bad boolean")).collect()}
+    assert share["new.spam.co.uk"] > 0.8 and share["new.good.co.uk"] < 0.2
+
+
+def test_vectors_meet_those_of_their_own_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [0.0, 1.0, 1.0]), (5, [2.0]), (6, [])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest_vectors(vectors, vectors).collect()}
+    assert got == {(1, 2), (2, 1), (3, 4), (4, 3)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 16)))]
