@@ -20,7 +20,7 @@ from payrisk.jobs import runs
 from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.operators import evaluate as ev
 from payrisk.operators import sampling
-from payrisk.operators.debts import situation_by_timeline
+from payrisk.operators.debts import payment_debt_pairs, situation_by_timeline
 from payrisk.operators.features import STORY_COLUMNS
 from payrisk.plans.quantiles import grouped_quantiles_counted
 from payrisk.schemas import DEBTS_RAW, ENT, PAYMENTS_RAW, SRC
@@ -288,3 +288,16 @@ def test_csv_round_trip(spark, small):
                      .collect(), debts.select(DEBTS_RAW.fieldNames()).collect())
     got = read_payments_csv(spark, f"{base}/bills").schema
     assert [(f.name, f.dataType) for f in got] == [(f.name, f.dataType) for f in PAYMENTS_RAW]
+
+
+def test_pairs_of_a_busy_payer_are_spread_over_tasks(spark):
+    """Every bill meets every debt of its payer once, and no task holds most of the pairs."""
+    bills = spark.range(1, 3001).selectExpr("id pd_id", f"if(id % 10 = 0, 2 + id % 3, 1L) {ENT}")
+    debts = spark.range(1, 42).selectExpr(
+        "id debt_id", "if(id = 41, 2L, 1L) liability_owner", f"7L {ENT}", "1 credit_status",
+        "date'2020-01-01' valid_from", "date'2021-01-01' valid_to")
+    pairs = payment_debt_pairs(bills, debts, part_pairs=4000).withColumn("task", F.spark_partition_id()).cache()
+    expected = bills.join(debts.select("debt_id", F.col("liability_owner").alias(ENT)), ENT, "left")
+    assert_same_rows(pairs.select("pd_id", "debt_id").collect(), expected.select("pd_id", "debt_id").collect())
+    largest = pairs.groupBy("task").count().agg(F.max("count")).first()[0]
+    assert largest < 0.6 * pairs.count()
