@@ -63,3 +63,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     scan = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert set(c.split(":")[0] for c in scan.split(",")) == {
         "legal_entity_id", "delay_days", "data_source_id"}
+
+
+def test_stories_are_read_without_dealing_out_bills_again(chain):
+    assert "Exchange hashpartitioning" not in plan_of(build_grouped(chain.usable, chain.block_rows))
