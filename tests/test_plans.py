@@ -7,16 +7,19 @@ tables; filters and column lists reach the Parquet scans.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.jobs import ingest
 from payrisk.jobs.chain import Chain
 from payrisk.operators import evaluate as ev
-from payrisk.operators.debts import enrich_payments
+from payrisk.operators.debts import _events, enrich_payments, situation_by_timeline
 from payrisk.operators.features import story_table
 from payrisk.operators.stories import build_grouped
+from payrisk.sources.stages import export_csv
 from payrisk.sources.tables import read_bill_payments
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -67,3 +70,22 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
 
 def test_stories_are_read_without_dealing_out_bills_again(chain):
     assert "Exchange hashpartitioning" not in plan_of(build_grouped(chain.usable, chain.block_rows))
+
+
+def test_a_timeline_grows_with_days_not_with_debts(spark):
+    keys = spark.createDataFrame([(1, dt.date(2020, 1, 5))] * 50, "legal_entity_id long, due_date date")
+    debts = spark.range(1000).select(
+        F.lit(1).cast("long").alias("liability_owner"), F.lit(2).alias("credit_status"),
+        F.lit(dt.date(2020, 1, 1)).alias("valid_from"), F.lit(dt.date(2020, 2, 1)).alias("valid_to"))
+    assert _events(keys, debts).count() == 4  # the key, and the debts' start (later and held) and end
+    assert situation_by_timeline(keys, debts).first()["prior_credit_status_max"] == 2
+
+
+def test_csv_text_is_parsed_once(spark, data_dir, tmp_path, monkeypatch):
+    for name in ("bill_payments", "debt_records"):
+        export_csv(spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(50), f"{tmp_path}/{name}")
+    chains = []
+    monkeypatch.setattr(ingest, "Chain", lambda *a, **k: chains.append(Chain(*a, **k)) or chains[-1])
+    ingest.enrich_from_csv(spark, f"{tmp_path}/bill_payments", f"{tmp_path}/debt_records", f"{tmp_path}/out")
+    for table in (chains[0].raw_payments, chains[0].raw_debts):
+        assert "FileScan csv" not in plan_of(table)
