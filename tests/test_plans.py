@@ -89,3 +89,10 @@ def test_csv_text_is_parsed_once(spark, data_dir, tmp_path, monkeypatch):
     ingest.enrich_from_csv(spark, f"{tmp_path}/bill_payments", f"{tmp_path}/debt_records", f"{tmp_path}/out")
     for table in (chains[0].raw_payments, chains[0].raw_debts):
         assert "FileScan csv" not in plan_of(table)
+
+
+def test_stories_take_only_what_they_need_of_a_bill(spark, data_dir):
+    chain = Chain(spark, f"{data_dir}/sf0.001")
+    assert "industry" not in plan_of(chain.usable)
+    chain.bounds.collect()
+    assert not {"enriched", "predictor_stats"} & chain.__dict__.keys()  # no wide bills stored, no scores sorted
