@@ -19,7 +19,7 @@ from payrisk.operators import evaluate as ev
 from payrisk.operators.debts import _events, enrich_payments, situation_by_timeline
 from payrisk.operators.features import story_table
 from payrisk.operators.stories import build_grouped
-from payrisk.sources.stages import export_csv
+from payrisk.sources.stages import export_csv, write_by_source
 from payrisk.sources.tables import read_bill_payments
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
@@ -96,3 +96,13 @@ def test_stories_take_only_what_they_need_of_a_bill(spark, data_dir):
     assert "industry" not in plan_of(chain.usable)
     chain.bounds.collect()
     assert not {"enriched", "predictor_stats"} & chain.__dict__.keys()  # no wide bills stored, no scores sorted
+
+
+def test_bills_in_order_are_written_by_source_as_they_lie(spark, tmp_path):
+    bills = spark.range(100, numPartitions=1).select(
+        F.col("id").alias("pd_id"), F.floor(F.col("id") / 50).cast("int").alias("data_source_id"))
+    write_by_source(bills.repartition(4, F.floor(F.col("pd_id") / 25)).sortWithinPartitions("pd_id"),
+                    f"{tmp_path}/out", in_order=True)
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert sorted(r.pd_id for r in stored.collect()) == list(range(100))
+    assert len(stored.inputFiles()) <= 4
