@@ -11,7 +11,7 @@ from payrisk.schemas import SRC
 
 
 def _overview(spark: SparkSession, root: str) -> DataFrame:
-    return prof.source_overview(Chain(spark, root).enriched)
+    return Chain(spark, root).overview
 
 
 OVERVIEW_CTE = ENRICHED_CTE + """,

@@ -1,4 +1,4 @@
-"""Stories and chosen bills worked out without storing or numbering every bill.
+"""Stories, chosen bills and source figures worked out without storing or numbering every bill.
 
 All bills and debts are made up for the test.
 """
@@ -13,7 +13,7 @@ import pytest
 from conftest import assert_same_rows
 from payrisk.jobs import chain as chains
 from payrisk.jobs.chain import Chain
-from payrisk.operators import histories
+from payrisk.operators import histories, profile
 from payrisk.operators.histories import stories_of
 from payrisk.schemas import DEBTS_RAW, PAYMENTS_RAW
 
@@ -43,6 +43,14 @@ def test_stories_equal_those_cut_in_blocks(spark, statuses, history_rows):
                      bills.where("legal_entity_id = 3 and data_source_id = 1").collect())
 
 
+@pytest.mark.parametrize("statuses", [[1, 2, 3, 4], [0, 2, 4, 7]])
+def test_source_figures_need_no_debts_on_bills(spark, statuses):
+    chain = Chain(spark, "unused", **_tables(spark, statuses))
+    got = chain.overview.collect()
+    assert ("enriched" in chain.__dict__) == (max(statuses) > 4)
+    assert_same_rows(got, profile.source_overview(chain.enriched).collect())
+
+
 def test_stories_are_built_without_storing_bills(spark, monkeypatch):
     stored = []
     for module in (chains, histories):
