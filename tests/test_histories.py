@@ -7,13 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import pytest
 
 from conftest import assert_same_rows
 from payrisk.jobs import chain as chains
 from payrisk.jobs.chain import Chain
-from payrisk.operators import histories, profile
+from payrisk.operators import evaluate, histories, profile
 from payrisk.operators.histories import stories_of
 from payrisk.schemas import DEBTS_RAW, PAYMENTS_RAW
 
@@ -60,3 +61,17 @@ def test_stories_are_built_without_storing_bills(spark, monkeypatch):
     assert chain.stories.count() > 0
     assert not {"payments", "usable", "grouped_full"} & chain.__dict__.keys()
     assert all(table.count() < 200 for table in stored)  # of 430 bills
+
+
+@pytest.mark.parametrize("scores", [[3.0], [1.0, 2.0], [0.0, 0.0, 0.0, 9.0], [-1e6, 1.0, 2.0, 4.0], [5.0, 5.0],
+                                    [x * x / 7 for x in range(101)], [1.0] * 50 + [2.0] * 50])
+def test_medians_sort_only_the_scores_around_the_middle(spark, monkeypatch, scores):
+    sorted_rows = []
+    keep = evaluate.grouped_quantiles_counted
+    monkeypatch.setattr(evaluate, "grouped_quantiles_counted",
+                        lambda df, *a, **k: sorted_rows.append(df.count()) or keep(df, *a, **k))
+    rows = spark.createDataFrame([(1, "p", s) for s in scores] + [(2, "p", 8.0)],
+                                 "data_source_id int, predictor string, score double")
+    got = {r.data_source_id: r.score_median for r in evaluate.predictor_stats(rows).collect()}
+    assert got == {1: pytest.approx(statistics.median(scores)), 2: 8.0}
+    assert len(set(scores)) < 100 or sorted_rows[0] < 10
