@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from payrisk.jobs.chain import GROUPED_COLUMNS, Chain
 from payrisk.jobs.common import GROUPED_CTE, SCALED_CTE, written
 from payrisk.operators import features as feat
 from payrisk.operators import stories as st
+from payrisk.operators.histories import HISTORY_ROWS, cut_bills
 from payrisk.operators.payer_files import payer_files as nest_payer_files
 from payrisk.plans.materialize import work_tables
 from payrisk.schemas import ENT, SRC
@@ -262,8 +265,15 @@ SELECT {", ".join(TREND_LINE_COLUMNS)} FROM stories"""
 
 def trend_fitted(spark: SparkSession, root: str) -> DataFrame:
     """Per usable bill: fitted value of its story's lines and squared residual."""
-    chain = Chain(spark, root)
-    return feat.trend_fitted(chain.scaled, chain.stories)
+    return fitted_bills(Chain(spark, root))
+
+
+def fitted_bills(chain: Chain, history_rows: int = HISTORY_ROWS) -> DataFrame:
+    """``trend_fitted`` of a chain; histories with more than ``history_rows`` bills meet a table of their stories."""
+    dealt, *in_blocks = [feat.add_scaled_values(cut, chain.params) for cut in cut_bills(
+        chain.valid_payments, chain.histories, chain.valid_debts, history_rows)]
+    return reduce(DataFrame.unionByName, [feat.trend_fitted(dealt), *[
+        feat.trend_fitted(bills, feat.story_table(bills)) for bills in in_blocks]])
 
 
 TREND_FITTED_SQL = f"""WITH {STORIES_CTE}

@@ -14,7 +14,9 @@ import pytest
 from conftest import assert_same_rows
 from payrisk.jobs import chain as chains
 from payrisk.jobs.chain import Chain
+from payrisk.jobs.stories import fitted_bills
 from payrisk.operators import evaluate, histories, profile
+from payrisk.operators.features import trend_fitted
 from payrisk.operators.histories import stories_of
 from payrisk.schemas import DEBTS_RAW, PAYMENTS_RAW
 
@@ -63,6 +65,15 @@ def test_stories_are_built_without_storing_bills(spark, monkeypatch):
     assert all(table.count() < 200 for table in stored)  # of 430 bills
 
 
+@pytest.mark.parametrize("history_rows", [10**6, 35])
+def test_fitted_trends_are_worked_out_where_the_bills_lie(spark, history_rows):
+    tables = _tables(spark, [1, 2, 3, 4])
+    in_blocks, direct = (Chain(spark, "unused", **tables) for _ in range(2))
+    got = fitted_bills(direct, history_rows).collect()
+    assert not {"payments", "grouped_full", "stories"} & direct.__dict__.keys()
+    assert_same_rows(got, trend_fitted(in_blocks.scaled, in_blocks.stories).collect())
+
+
 @pytest.mark.parametrize("scores", [[3.0], [1.0, 2.0], [0.0, 0.0, 0.0, 9.0], [-1e6, 1.0, 2.0, 4.0], [5.0, 5.0],
                                     [x * x / 7 for x in range(101)], [1.0] * 50 + [2.0] * 50])
 def test_medians_sort_only_the_scores_around_the_middle(spark, monkeypatch, scores):
