@@ -18,6 +18,7 @@ from payrisk.jobs.stories import fitted_bills
 from payrisk.operators import evaluate, histories, profile
 from payrisk.operators.features import trend_fitted
 from payrisk.operators.histories import stories_of
+from payrisk.operators.joined import joined_stories
 from payrisk.schemas import DEBTS_RAW, PAYMENTS_RAW
 
 DAY = dt.date(2020, 1, 1)
@@ -74,6 +75,16 @@ def test_fitted_trends_are_worked_out_where_the_bills_lie(spark, history_rows):
     assert_same_rows(got, trend_fitted(in_blocks.scaled, in_blocks.stories).collect())
 
 
+@pytest.mark.parametrize("history_rows", [10**6, 60])
+def test_joined_stories_of_raw_bills_equal_those_of_enriched_ones(spark, monkeypatch, history_rows):
+    chain = Chain(spark, "unused", **_tables(spark, [1, 2, 3, 4]))
+    monkeypatch.setattr(histories.cut_bills, "__defaults__", (history_rows, ()))
+    figures = lambda stories: stories.drop("story_id", "pd_id_min").collect()
+    got = figures(joined_stories(chain.valid_payments, chain.params, chain.histories, chain.valid_debts))
+    assert "enriched" not in chain.__dict__
+    assert_same_rows(got, figures(joined_stories(chain.enriched, chain.params)))
+
+
 @pytest.mark.parametrize("scores", [[3.0], [1.0, 2.0], [0.0, 0.0, 0.0, 9.0], [-1e6, 1.0, 2.0, 4.0], [5.0, 5.0],
                                     [x * x / 7 for x in range(101)], [1.0] * 50 + [2.0] * 50])
 def test_medians_sort_only_the_scores_around_the_middle(spark, monkeypatch, scores):
